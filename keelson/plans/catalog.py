@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.plans import explore
+from keelson.plans import explore, features, modeling, validation
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -42,4 +42,39 @@ JOBS: dict[str, Job] = {
     "one_hot_drop_first": explore.one_hot_drop_first,
     "one_hot_shared": explore.one_hot_shared,
     "one_hot_ignore_unknown": explore.one_hot_ignore_unknown,
+    "csv_sink": explore.csv_sink,
+    "feature_build": features.feature_build,
+    "export_gate": features.export_gate,
+    "fit_fill_stats": features.fit_fill_stats,
+    "approx_fill_stats": features.approx_fill_stats,
+    "apply_fill_stats": features.apply_fill_stats,
+    "linear_features": features.linear_features,
+    "standardize": features.standardize,
+    "interactions": features.interactions_job,
+    "baseline_features": features.baseline_features,
+    "one_hot_decode": features.one_hot_decode_job,
+    "label_rate_by_group": features.label_rate_by_group,
+    "target_correlation": features.target_correlation,
+    "report_profile": features.report_profile,
+    "align_on_key": features.align_on_key,
+    "check_shape": validation.check_shape,
+    "check_row_identity": validation.check_row_identity,
+    "check_target": validation.check_target,
+    "check_parsed_fields": validation.check_parsed_fields,
+    "check_derived_key": validation.check_derived_key,
+    "check_implication": validation.check_implication,
+    "check_one_hot": validation.check_one_hot,
+    "check_ranges": validation.check_ranges,
+    "validate_features": validation.validate_features,
+    "holdout_split": modeling.holdout_split,
+    "stratified_folds": modeling.stratified_folds,
+    "random_forest": modeling.random_forest,
+    "holdout_forest_metrics": modeling.holdout_forest_metrics,
+    "feature_importance": modeling.feature_importance,
+    "batch_predict": modeling.batch_predict,
+    "baseline_forest_run": modeling.baseline_forest_run,
+    "logistic_regression": modeling.logistic_regression,
+    "logistic_interactions": modeling.logistic_interactions,
+    "tune_logistic": modeling.tune_logistic,
+    "logistic_study": modeling.logistic_study,
 }

@@ -19,6 +19,8 @@ from keelson.operators.impute import fill_constant as constant_fill
 from keelson.operators.impute import fill_where as rule_fill
 from keelson.plans import recipe
 from keelson.plans.recipe import AMOUNTS, KEY, age_band, asleep, cabin_fields
+from keelson.session import fresh_dir
+from keelson.sources.csv import write_csv
 from keelson.sources.tables import LABEL, read_table
 
 
@@ -216,3 +218,17 @@ def one_hot_ignore_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["HomePlanet", "Destination"]
     model = OneHot(inputCols=cols).fit(_train(spark, tables_dir).select(*cols))
     return model.transform(_test(spark, tables_dir).select(KEY, *cols))
+
+
+def write_answer_sheet(df: DataFrame, path: str) -> DataFrame:
+    """Write ``(PassengerId, Transported)`` as a headed CSV answer sheet (True/False),
+    replacing earlier output, and read the files back as text."""
+    write_csv(df.select(KEY, LABEL), path)
+    spark = df.sparkSession
+    return spark.read.schema(f"{KEY} string, {LABEL} string").option("header", "true").csv(path)
+
+
+def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The answer-sheet template written as headed CSV and read back as text."""
+    template = read_table(spark, tables_dir, "submission_template")
+    return write_answer_sheet(template, fresh_dir(spark, "answer-sheet"))
