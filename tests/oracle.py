@@ -13,9 +13,12 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        r = round(v, digits)
+        return int(r) if r.is_integer() else r
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
+    if isinstance(v, bool):
+        return v
     return v
 
 
