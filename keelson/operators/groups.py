@@ -115,9 +115,11 @@ def with_group_stats(rows: DataFrame, keys: Sequence[str], mode_cols: Sequence[s
                      size_col: str = "Group_Size", mode_suffix: str = "__mode",
                      **attach_options) -> DataFrame:
     """``rows`` plus its group's row count (``size_col``) and, per mode column, the group mode
-    (``<column><mode_suffix>``)."""
+    (``<column><mode_suffix>``). Hot keys are found from a count-only aggregation, which is
+    cheaper to evaluate than the full profile."""
     profile = group_profile(rows, keys, mode_cols, size_col, mode_suffix)
-    return attach_by_key(rows, profile, keys, profile, size_col, **attach_options)
+    counts = rows.groupBy(*[col(k) for k in keys]).agg(F.count(F.lit(1)).alias(_N))
+    return attach_by_key(rows, profile, keys, counts, _N, **attach_options)
 
 
 def group_size(rows: DataFrame, keys: Sequence[str], size_col: str = "Group_Size",

@@ -52,7 +52,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def feature_tables(spark: SparkSession, tables_dir: str, persist: bool = False) -> FeatureTables:
     train, test = read_manifests(spark, tables_dir)
-    features, _, _ = recipe.build_features(train, test)
+    features, _, _ = recipe.build_features(train, test, cut=materialize if persist else None)
     if persist:
         features = materialize(features)
     return FeatureTables(train, test, features)

@@ -120,10 +120,17 @@ def feature_order(df: DataFrame) -> DataFrame:
     return df.select(*[col(c) for c in head + rest])
 
 
-def build_features(train: DataFrame, test: DataFrame, **attach_options) -> tuple[DataFrame, FillStatsModel, OneHotModel]:
+def build_features(train: DataFrame, test: DataFrame, cut=None,
+                   **attach_options) -> tuple[DataFrame, FillStatsModel, OneHotModel]:
     """Both manifests as one model-ready table tagged by ``split``, with the fitted fill
-    statistics (training rows only) and the shared one-hot vocabulary (both splits)."""
+    statistics (training rows only) and the shared one-hot vocabulary (both splits).
+
+    ``cut``, when given, materialises the table after the group fill (for example with a
+    checkpoint), so that fitting the statistics, fitting the vocabulary and producing the
+    output each read it once instead of recomputing the parsing and group aggregation."""
     both = pre_statistics(union_splits(train, test), [SPLIT, "Group_ID"], **attach_options)
+    if cut is not None:
+        both = cut(both)
     stats = fill_stats().fit(both.where(col(SPLIT) == "train"))
     derived = derive(stats.transform(both))
     encoder = OneHot(inputCols=ONE_HOT_COLS).fit(derived)
