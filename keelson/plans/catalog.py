@@ -77,4 +77,5 @@ JOBS: dict[str, Job] = {
     "logistic_interactions": modeling.logistic_interactions,
     "tune_logistic": modeling.tune_logistic,
     "logistic_study": modeling.logistic_study,
+    "tune_forest": modeling.tune_forest_on,
 }

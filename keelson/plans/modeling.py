@@ -217,3 +217,68 @@ def logistic_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     search = search_c(fit_scaled, INTERACTION_FEATURES, folds).where("best").first()
     out.append(("tuned", float(search["c"]), float(search["mean_accuracy"]), None))
     return spark.createDataFrame(out, "model string, c double, accuracy double, gain double")
+
+
+# --- forest search ---------------------------------------------------------------------------
+
+FOREST_GRID = {
+    "n_trees": list(range(300, 1000, 50)),
+    "max_depth": [None, 10, 20],
+    "min_split": [2, 5, 10],
+    "min_leaf": [1, 2, 4],
+    "max_features": ["sqrt", "log2", "all"],
+}
+
+
+def search_forest(data: DataFrame, inputs: list[str], folds: DataFrame, grid=FOREST_GRID,
+                  k: int = 5, seed: int = SEED):
+    """Mean k-fold accuracy of every setting in ``grid``; returns ``(scores, best, model)``.
+
+    Settings that map to the same MLlib parameters share their fits, and the tree-count axis
+    costs one fit: the forest of ``t`` trees is the first ``t`` trees of the largest forest
+    fitted with the same seed and settings, scored together in one pass over each fold.
+    Every fit is seeded; the winner (highest score, ties to the earliest setting in grid order)
+    is refitted on all rows.
+    """
+    from itertools import product
+
+    from keelson.operators.models import features_per_split, min_instances, tree_prefix_accuracy
+
+    rows = materialize(assembler(inputs).transform(_with_label(data)).join(folds.select(KEY, "fold"), KEY)
+                       .select(KEY, "fold", "label", "features"))
+    n = len(inputs)
+    trees = sorted(grid["n_trees"])
+    by_params: dict[tuple, dict[int, float]] = {}
+    for depth, split, leaf, mf in product(grid["max_depth"], grid["min_split"], grid["min_leaf"], grid["max_features"]):
+        params = (depth, min_instances(split, leaf), features_per_split(mf, n))
+        if params in by_params:
+            continue
+        per_fold = []
+        for f in range(k):
+            rf = forest(trees[-1], depth, split, leaf, mf, n, seed)
+            model = rf.fit(rows.where(F.col("fold") != f))
+            acc = tree_prefix_accuracy(model, rows.where(F.col("fold") == f), trees).collect()
+            per_fold.append({r["n_trees"]: r["accuracy"] for r in acc})
+        by_params[params] = {t: sum(p[t] for p in per_fold) / k for t in trees}
+    scores = []
+    for t, depth, split, leaf, mf in product(grid["n_trees"], grid["max_depth"], grid["min_split"],
+                                             grid["min_leaf"], grid["max_features"]):
+        params = (depth, min_instances(split, leaf), features_per_split(mf, n))
+        scores.append((t, depth, split, leaf, mf, by_params[params][t]))
+    best = max(range(len(scores)), key=lambda i: (scores[i][5], -i))
+    t, depth, split, leaf, mf, _ = scores[best]
+    model = forest(t, depth, split, leaf, mf, n, seed).fit(rows)
+    return scores, scores[best], model
+
+
+def tune_forest_on(spark: SparkSession, tables_dir: str, grid=FOREST_GRID) -> DataFrame:
+    """The winning forest setting over ``grid`` on the training feature table, with its mean
+    fold accuracy; the winner is refitted on all training rows."""
+    train = feature_tables(spark, tables_dir, persist=True).train
+    inputs = [c for c in train.columns if c not in (KEY, "Group_ID", LABEL)]
+    folds = selection.stratified_folds(train, KEY, LABEL, 5, SEED)
+    _, best, _ = search_forest(train, inputs, folds, grid)
+    t, depth, split, leaf, mf, score = best
+    return spark.createDataFrame([(int(t), depth, int(split), int(leaf), str(mf), float(score))],
+                                 "n_trees int, max_depth int, min_split int, min_leaf int, "
+                                 "max_features string, mean_accuracy double")

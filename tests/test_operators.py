@@ -184,3 +184,18 @@ def test_check_result_schema(spark, small_dir):
 
 def test_tables_dir_from_environment():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_forest_search_on_a_small_grid(spark, small_dir):
+    grid = {"n_trees": [3, 6], "max_depth": [None, 4], "min_split": [2, 10], "min_leaf": [1],
+            "max_features": ["sqrt", "all"]}
+    t = features.feature_tables(spark, small_dir)
+    train = t.train
+    inputs = [c for c in train.columns if c not in ("PassengerId", "Group_ID", "Transported")]
+    folds = selection.stratified_folds(train, "PassengerId", "Transported", 5, 42)
+    scores, best, model = modeling.search_forest(train, inputs, folds, grid)
+    assert len(scores) == 16 and best in scores
+    assert best[5] == max(s[5] for s in scores)
+    assert model.getNumTrees == best[0]
+    share = train.where("Transported").count() / train.count()
+    assert best[5] >= max(share, 1 - share)
