@@ -8,6 +8,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.functions.columns import right_closed_bins, split_parts
 from keelson.operators import checks, groups, selection
@@ -36,7 +37,7 @@ EDGE_ROWS = [
 
 @pytest.fixture(scope="module")
 def edge(spark):
-    schema = TRAIN_SCHEMA.add("split", "string")
+    schema = T.StructType(TRAIN_SCHEMA.fields + [T.StructField("split", T.StringType(), True)])
     df = spark.createDataFrame(EDGE_ROWS, schema)
     train = df.where("split = 'train'").drop("split")
     test = df.where("split = 'test'").drop("split", "Transported")
