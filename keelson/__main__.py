@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out_dir:
-        result.write.mode("overwrite").parquet(args.out_dir)
+        result.write.mode("errorifexists").parquet(args.out_dir)
     else:
         result.show(50, truncate=False)
     return 0

@@ -221,8 +221,8 @@ def one_hot_ignore_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_answer_sheet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``(PassengerId, Transported)`` as a headed CSV answer sheet (True/False),
-    replacing earlier output, and read the files back as text."""
+    """Write ``(PassengerId, Transported)`` as a headed CSV answer sheet (True/False) to the
+    new folder ``path`` and read the files back as text."""
     write_csv(df.select(KEY, LABEL), path)
     spark = df.sparkSession
     return spark.read.schema(f"{KEY} string, {LABEL} string").option("header", "true").csv(path)

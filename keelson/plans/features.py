@@ -79,7 +79,7 @@ def export_features(spark: SparkSession, tables_dir: str, out_dir: str, fmt: str
         if fmt == "csv":
             write_csv(table, path)
         else:
-            table.write.mode("overwrite").parquet(path)
+            table.write.mode("errorifexists").parquet(path)
     return tables
 
 

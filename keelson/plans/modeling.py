@@ -135,7 +135,7 @@ def baseline_forest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         "feature_importance": importances(spark, run),
     })
     for name, table in summaries.items():
-        table.write.mode("overwrite").parquet(f"{out}/{name}")
+        table.write.mode("errorifexists").parquet(f"{out}/{name}")
     answers = materialize(predict_unlabelled(run, test))
     write_csv(answers, f"{out}/answers")
     return answers

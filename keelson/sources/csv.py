@@ -2,7 +2,8 @@
 
 Reading applies a fixed schema; an empty field is missing, and a field that does not parse as
 its column's type becomes NULL rather than failing the job (PERMISSIVE mode). Writing formats
-booleans as ``True``/``False`` and replaces any earlier output at the target path.
+booleans as ``True``/``False`` and refuses a target path that already exists, so nothing a
+caller points at is ever deleted; write each run to a new folder instead.
 """
 
 from __future__ import annotations
@@ -54,8 +55,8 @@ def boolean_text(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as headed CSV (no index column), replacing earlier output at ``path``."""
-    (boolean_text(df).write.mode("overwrite")
+    """Write ``df`` as headed CSV (no index column) to the new folder ``path``."""
+    (boolean_text(df).write.mode("errorifexists")
      .option("header", "true")
      .option("escape", '"')
      .option("nullValue", "")

@@ -58,8 +58,9 @@ def start_null_profile(spark: SparkSession, source_dir: str, schema: T.StructTyp
     counts = null_counts(stream)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The complete result replaces the table: replaying a batch rewrites the same counts.
-        batch.write.mode("overwrite").parquet(output_dir)
+        # Each micro-batch writes the complete counts into its own folder; a replay of the same
+        # batch after a failure rewrites only that batch's folder with the same counts.
+        batch.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch={batch_id}")
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir))
@@ -67,7 +68,10 @@ def start_null_profile(spark: SparkSession, source_dir: str, schema: T.StructTyp
 
 
 def read_null_profile(spark: SparkSession, output_dir: str, columns: list[str]) -> DataFrame:
-    return counts_to_rows(spark.read.parquet(output_dir), columns)
+    """The counts of the latest micro-batch as ``(column, rows, nulls)``."""
+    counts = spark.read.parquet(output_dir)
+    latest = counts.agg(F.max("batch")).scalar()
+    return counts_to_rows(counts.where(F.col("batch") == latest), columns)
 
 
 def start_scoring(spark: SparkSession, source_dir: str, schema: T.StructType, model: PipelineModel,

@@ -152,7 +152,8 @@ def test_csv_round_trip(spark, small_dir, tmp_path):
     train = read_table(spark, small_dir, "manifest_train")
     path = str(tmp_path / "manifest")
     write_csv(train, path)
-    write_csv(train, path)  # a second write replaces the first
+    with pytest.raises(Exception):
+        write_csv(train, path)  # an existing folder is never replaced
     back = read_csv(spark, path, TRAIN_SCHEMA)
     assert back.count() == train.count()
     assert back.exceptAll(train).count() == 0 and train.exceptAll(back).count() == 0
