@@ -5,13 +5,14 @@ matrix by its transpose counts how many n-grams two documents share, and pairs w
 n-grams for their sizes are links. Three things keep the product small without losing a link:
 
 * **Size bounds.** Two sets with Jaccard similarity ``t`` share at least ``t`` times the larger
-  size, so each row needs only its first ``n - ceil(t n) + 1`` columns in one common order, sizes
-  must lie within a factor ``t``, and a pair whose overlap so far plus what its sets have left is
-  too small is dropped. What survives gets its exact overlap from the full sets.
+  size. So in one common order of the columns they share at least ``e`` of the first
+  ``n - ceil(t n) + e`` columns of each row, for any ``e``; here ``e`` is a twentieth of the smaller
+  size. The product runs over those columns only, and pairs of too different sizes or too small
+  counts are dropped. What survives gets its exact overlap from the full texts.
 * **Rare columns first.** A counting sketch of fixed size over all documents puts n-grams that very
   many documents share at the end of the order. It changes the amount of work, never the result.
 * **Blocks by component.** The first product pairs each row of a column only with the column's
-  smallest row. Documents that this links already belong together, so the second product takes only
+  smallest row, one partner each. Documents that this links already belong together, so the second product takes only
   pairs from different components. A group of thousands of near copies thus costs a few pairs each.
 """
 
@@ -30,6 +31,7 @@ from keelson.llm.words import distinct, ngrams_by_text, pieces, read_words, FOLD
 
 SKETCH_BITS = 18
 SKETCH_BLOCKS = 64
+SPARE = 20  # a larger part of each row, 1 / SPARE more, in return for as many shared columns per pair
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -95,11 +97,11 @@ def _crowded(summaries: DataFrame) -> np.ndarray:
 
 
 def _leading_columns(docs: DataFrame, words: int, percent: int, crowded) -> DataFrame:
-    """``(gram, id, n, at, hot)``: the columns of each row that its size bound asks for, with their
-    place in the row's order."""
+    """``(gram, id, n, hot)``: the columns of each row that its size bound asks for. ``hot`` marks
+    columns that the sketch holds for crowded."""
 
     def run(batches):
-        names = ["gram", "id", "n", "at", "hot"]
+        names = ["gram", "id", "n", "hot"]
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             out: list[tuple] = []
@@ -107,7 +109,7 @@ def _leading_columns(docs: DataFrame, words: int, percent: int, crowded) -> Data
                 n = len(grams)
                 if not n:
                     continue
-                take = n - (percent * n + 99) // 100 + 1
+                take = n - (percent * n + 99) // 100 + 1 + n // SPARE
                 load = crowded.value[(grams >> np.uint64(64 - SKETCH_BITS)).view(np.int64)]
                 if load.any():
                     order = np.lexsort((grams, load))[:take]
@@ -118,40 +120,29 @@ def _leading_columns(docs: DataFrame, words: int, percent: int, crowded) -> Data
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(signed(np.concatenate([x[0] for x in out]))), pa.array(np.repeat([x[2] for x in out], sizes)),
                      pa.array(np.repeat([x[3] for x in out], sizes), pa.int32()),
-                     pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in sizes])),
                      pa.array(np.concatenate([x[1] for x in out]))], names)
 
-    return docs.mapInArrow(run, "gram long, id long, n int, at int, hot boolean")
+    return docs.mapInArrow(run, "gram long, id long, n int, hot boolean")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (x, y) whose full sets are similar enough."""
-    pairs = cut(pairs)
+    """Those of the materialised ``pairs`` (x, y) whose full sets are similar enough."""
     ids = cut(pairs.select(F.col("x").alias("id")).union(pairs.select("y")).distinct())
-
-    def pack(batches):
-        for batch in batches:
-            blobs = [b""] * batch.num_rows
-            for row, grams in _sets(batch, words):
-                blobs[row] = grams.tobytes()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(blobs, pa.binary())], ["id", "grams"])
+    texts = docs.join(small(ids), "id", "left_semi")
 
     def compare(batches):
         for batch in batches:
             keep = np.zeros(batch.num_rows, dtype=bool)
-            for i, (p, q) in enumerate(zip(batch.column(2), batch.column(3))):
-                p, q = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (p, q))
-                if len(p) > len(q):
-                    p, q = q, p
+            left, right = (_sets(batch.select(["x", c]), words) for c in ("p", "q"))
+            for (row, p), (_, q) in zip(left, right):
                 at = np.searchsorted(q, p)
                 at[at == len(q)] = 0
                 shared = int((q[at] == p).sum()) if len(q) else 0
-                keep[i] = 100 * shared >= percent * (len(p) + len(q) - shared) and shared > 0
-            yield batch.select([0, 1]).filter(pa.array(keep))
+                keep[row] = 100 * shared >= percent * (len(p) + len(q) - shared) and shared > 0
+            yield batch.select(["x", "y"]).filter(pa.array(keep))
 
-    sets = cut(docs.join(small(ids), "id", "left_semi").mapInArrow(pack, "id long, grams binary"))
-    full = (pairs.join(sets.select(F.col("id").alias("x"), F.col("grams").alias("p")), "x")
-            .join(sets.select(F.col("id").alias("y"), F.col("grams").alias("q")), "y").select("x", "y", "p", "q"))
+    full = (pairs.join(texts.select(F.col("id").alias("x"), F.col("text").alias("p")), "x")
+            .join(texts.select(F.col("id").alias("y"), F.col("text").alias("q")), "y").select("x", "y", "p", "q"))
     return cut(full.mapInArrow(compare, "x long, y long"))
 
 
@@ -186,8 +177,11 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     near = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
     lead = shared.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("low")).select(
         "gram", F.col("low.id").alias("x"), F.col("low.n").alias("m"))
-    first = (shared.join(lead, "gram").where(near).where("id > x")
-             .select("x", F.col("id").alias("y")).distinct())
+    enough = f"overlap > least(n, m) div {SPARE}"
+    # One partner each, the one that leads most of the row's columns; the second product has the rest.
+    first = cut(shared.join(lead, "gram").where(near).where("id > x")
+                .groupBy(F.col("id").alias("y"), "x", "n", "m").agg(F.count("*").alias("overlap")).where(enough)
+                .groupBy("y").agg(F.max_by("x", F.struct("overlap", -F.col("x"))).alias("x")).select("x", "y"))
     links = _linked(first, single, words, percent)
     groups = connected_components(links)
 
@@ -196,14 +190,12 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .withColumn("component", F.coalesce("component", "id")))
     mixed = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     placed = cut(placed.join(mixed.select("gram"), "gram", "left_semi"))
-    other = placed.select("gram", F.col("id").alias("y"), F.col("n").alias("m"), F.col("at").alias("at_y"),
+    other = placed.select("gram", F.col("id").alias("y"), F.col("n").alias("m"),
                           F.col("component").alias("component_y"))
-    # Column by column the overlap so far; the sets hold this many more at most.
-    rest = (placed.join(other, "gram").where("id < y and component <> component_y").where(near)
-            .groupBy(F.col("id").alias("x"), "y", "n", "m")
-            .agg(F.count("*").alias("overlap"), F.max("at").alias("at"), F.max("at_y").alias("at_y"))
-            .where(f"(100 + {percent}) * (overlap + least(n - at, m - at_y) - 1) >= {percent} * (n + m)")
-            .select("x", "y").join(first, ["x", "y"], "left_anti"))
+    rest = cut(placed.join(other, "gram").where("id < y and component <> component_y").where(near)
+               .groupBy(F.col("id").alias("x"), "y", "n", "m")
+               .agg(F.count("*").alias("overlap")).where(enough)
+               .select("x", "y").join(first, ["x", "y"], "left_anti"))
     more = _linked(rest, single, words, percent)
     edges = links.union(more).union(copies.select("first", "id"))
     groups = connected_components(edges).withColumnRenamed("node", "id")
