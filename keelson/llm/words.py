@@ -90,9 +90,11 @@ def pieces(text: pa.Array, size: int = PIECE_BYTES) -> Iterator[Piece]:
         row = stop
 
 
-def read_words(piece: Piece, word_bytes: np.ndarray = SPACED, values: np.ndarray = BYTE_VALUES) -> Words:
-    """All maximal runs of ``word_bytes`` within each text. ``values`` gives each byte's share of the
-    hash; ``FOLDED_VALUES`` reads A-Z as a-z."""
+def read_words(piece: Piece, word_bytes: np.ndarray = SPACED, values: np.ndarray = BYTE_VALUES,
+               cuts: np.ndarray | None = None) -> Words:
+    """All maximal runs of ``word_bytes`` within each text, cut also before the bytes at ``cuts``, which
+    lie inside words. ``values`` gives each byte's share of the hash; ``FOLDED_VALUES`` reads A-Z as
+    a-z."""
     data, bounds = piece.data, piece.bounds
     n = len(data)
     inside = np.zeros(n + 1, dtype=bool)
@@ -104,6 +106,8 @@ def read_words(piece: Piece, word_bytes: np.ndarray = SPACED, values: np.ndarray
     opens[edges] |= inside[edges]
     last = bounds[1:][bounds[:-1] < bounds[1:]] - 1
     closes[last] |= inside[last]
+    if cuts is not None:
+        opens[cuts] = closes[cuts - 1] = True
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     up, down = _powers.reach(n + 1)
     total = np.zeros(n + 1, dtype=np.uint64)
