@@ -43,31 +43,6 @@ def segment_keys(k: int) -> str:
     return f"array({', '.join(keys)})"
 
 
-def edit_distance(pairs: DataFrame, k: int) -> DataFrame:
-    """``pairs`` with the edit distance ``edits`` of its columns ``a`` and ``b``, right where it is at most
-    ``k``, else some larger number. Both texts have at least ``k`` characters; ``k`` is at most 20.
-
-    One step per character of ``b`` takes the matrix a column further. Bits stand for the ``2 k + 1`` rows
-    around the diagonal: where the next row is one more (``up``) or one less (``down``). The distance is
-    followed down the band's lower edge to the last row, then along that row.
-    """
-    width = 2 * k + 1
-    every, edge = f"{(1 << width) - 1}L", f"{1 << (width - 1)}L"
-    match = " | ".join(f"if(j + {t - k} between 1 and m and get(x, j + {t - k - 1}) = get(y, j - 1), {1 << t}L, 0L)" for t in range(width))
-    same = f"((((e & s.up) + s.up) ^ s.up) | e | s.down)"  # the diagonal step costs nothing
-    more, fewer = f"((s.down | ~({same} | s.up)) & {every})", f"({same} & s.up)"  # steps along the row
-    step = f"shiftright({same} & {every}, 1)"
-    row = f"(m - s.j + {k})"
-    cost = (f"if(s.j <= m - {k}, if({same} & {edge} = 0, 1, 0), "
-            f"int(shiftright({more}, {row}) & 1L) - int(shiftright({fewer}, {row}) & 1L))")
-    begin = f"named_struct('j', 1, 'up', {((1 << (k + 1)) - 1) << k}L, 'down', 0L, 'edits', {k})"
-    turn = (f"named_struct('j', s.j + 1, 'up', ({fewer} | ~({step} | {more})) & {every}, 'down', {step} & {more}, "
-            f"'edits', s.edits + {cost})")
-    return (pairs.withColumns({"x": F.split("a", ""), "y": F.split("b", ""), "m": F.char_length("a")})
-            .withColumn("e", F.expr(f"transform(sequence(1, char_length(b)), j -> {match})"))
-            .withColumn("edits", F.expr(f"aggregate(e, {begin}, (s, e) -> {turn}).edits")).drop("x", "y", "m", "e"))
-
-
 def _linked(pairs: DataFrame, lines: DataFrame, k: int) -> DataFrame:
     """Those of the materialised ``pairs`` (low, high) of line ids that are within ``k`` edits."""
     ids = cut(pairs.select(F.col("low").alias("line_id")).union(pairs.select("high")).distinct())
@@ -77,7 +52,8 @@ def _linked(pairs: DataFrame, lines: DataFrame, k: int) -> DataFrame:
     # An edit changes the length by at most one, and the counts of two characters by one each.
     counts = " + ".join(f"abs(length(replace(a, '{c}')) - length(replace(b, '{c}')) - length(a) + length(b))" for c in "etaoinsr")
     full = full.where(f"abs(length(a) - length(b)) <= {k} and {counts} <= {2 * k}")
-    return cut(edit_distance(full, k).where(f"edits <= {k}").select("low", "high"))
+    # With a bound the built-in distance fills in only the band, and gives -1 beyond it.
+    return cut(full.where(F.levenshtein("a", "b", k) >= 0).select("low", "high"))
 
 
 def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2,

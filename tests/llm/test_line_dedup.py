@@ -1,12 +1,10 @@
-"""Line classes against all pairs of lines, and the banded distance against the built-in one."""
+"""Line classes against all pairs of lines."""
 
 from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
-from keelson.llm.line_dedup import drop_repeated_lines, edit_distance, line_classes
+from keelson.llm.line_dedup import drop_repeated_lines, line_classes
 
 
 def made_up_line(rng, size):
@@ -26,15 +24,6 @@ def edited(rng, line, edits):
     return "".join(out)
 
 
-def test_edit_distance_equals_the_built_in(spark):
-    rng = random.Random(3)
-    pairs = [(a := made_up_line(rng, rng.randint(6, 60)), edited(rng, a, rng.randint(0, 5))) for _ in range(400)]
-    df = spark.createDataFrame(pairs, "a string, b string")
-    for k in (1, 2, 4):
-        near = edit_distance(df.where(F.abs(F.length("a") - F.length("b")) <= k), k).withColumn("right", F.levenshtein("a", "b"))
-        assert near.where(f"least(right, {k + 1}) <> least(edits, {k + 1})").count() == 0
-
-
 def test_classes_equal_all_pairs(spark):
     rng = random.Random(5)
     families = [made_up_line(rng, rng.randint(24, 90)) for _ in range(25)]
