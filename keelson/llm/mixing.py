@@ -67,7 +67,7 @@ def _all():
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                   lang_col: str = "lang", topic: Column | None = None, targets: dict[str, DataFrame] | None = None,
-                  power: float = 0.7, seed: int = 0) -> DataFrame:
+                  power: float = 0.9, seed: int = 0) -> DataFrame:
     """``(doc_id, source, lang, topic, tokens, probability, kept)`` for every row of ``docs``.
 
     ``targets`` maps ``source``, ``lang`` and ``topic`` to tables (value, share); one left out is the

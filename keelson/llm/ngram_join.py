@@ -8,11 +8,12 @@ n-grams for their sizes are links. Three things keep the product small without l
   size. So in one common order of the columns they share at least ``e`` of the first
   ``n - ceil(t n) + e`` columns of each row, for any ``e``; here ``e`` is a twentieth of the smaller
   size. The product runs over those columns only, and pairs of too different sizes or too small
-  counts are dropped. What survives gets its exact overlap from the full texts.
+  counts are dropped, as are those that cannot reach the bound with what their sets have left. What
+  survives gets its exact overlap from the full texts.
 * **Rare columns first.** A counting sketch of fixed size over all documents puts n-grams that very
   many documents share at the end of the order. It changes the amount of work, never the result.
 * **Blocks by component.** The first product pairs each row of a column only with the column's
-  smallest row, one partner each. Documents that this links already belong together, so the second product takes only
+  smallest row. Documents that this links already belong together, so the second product takes only
   pairs from different components. A group of thousands of near copies thus costs a few pairs each.
 """
 
@@ -97,11 +98,12 @@ def _crowded(summaries: DataFrame) -> np.ndarray:
 
 
 def _leading_columns(docs: DataFrame, words: int, percent: int, crowded) -> DataFrame:
-    """``(gram, id, n, hot)``: the columns of each row that its size bound asks for. ``hot`` marks
+    """``(gram, id, n, at, hot)``: the columns of each row that its size bound asks for, and their place in
+    its order. ``hot`` marks
     columns that the sketch holds for crowded."""
 
     def run(batches):
-        names = ["gram", "id", "n", "hot"]
+        names = ["gram", "id", "n", "at", "hot"]
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             out: list[tuple] = []
@@ -120,9 +122,10 @@ def _leading_columns(docs: DataFrame, words: int, percent: int, crowded) -> Data
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(signed(np.concatenate([x[0] for x in out]))), pa.array(np.repeat([x[2] for x in out], sizes)),
                      pa.array(np.repeat([x[3] for x in out], sizes), pa.int32()),
+                     pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in sizes])),
                      pa.array(np.concatenate([x[1] for x in out]))], names)
 
-    return docs.mapInArrow(run, "gram long, id long, n int, hot boolean")
+    return docs.mapInArrow(run, "gram long, id long, n int, at int, hot boolean")
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -178,10 +181,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     lead = shared.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("low")).select(
         "gram", F.col("low.id").alias("x"), F.col("low.n").alias("m"))
     enough = f"overlap > least(n, m) div {SPARE}"
-    # One partner each, the one that leads most of the row's columns; the second product has the rest.
-    first = cut(shared.join(lead, "gram").where(near).where("id > x")
-                .groupBy(F.col("id").alias("y"), "x", "n", "m").agg(F.count("*").alias("overlap")).where(enough)
-                .groupBy("y").agg(F.max_by("x", F.struct("overlap", -F.col("x"))).alias("x")).select("x", "y"))
+    first = cut(shared.join(lead, "gram").where(near).where("id > x").select("x", F.col("id").alias("y")).distinct())
     links = _linked(first, single, words, percent)
     groups = connected_components(links)
 
@@ -190,11 +190,14 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .withColumn("component", F.coalesce("component", "id")))
     mixed = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     placed = cut(placed.join(mixed.select("gram"), "gram", "left_semi"))
-    other = placed.select("gram", F.col("id").alias("y"), F.col("n").alias("m"),
+    other = placed.select("gram", F.col("id").alias("y"), F.col("n").alias("m"), F.col("at").alias("at_y"),
                           F.col("component").alias("component_y"))
+    # After their last shared column the two sets have this many more in common at most.
+    reach = f"(100 + {percent}) * (overlap + least(n - at, m - at_y) - 1) >= {percent} * (n + m)"
     rest = cut(placed.join(other, "gram").where("id < y and component <> component_y").where(near)
                .groupBy(F.col("id").alias("x"), "y", "n", "m")
-               .agg(F.count("*").alias("overlap")).where(enough)
+               .agg(F.count("*").alias("overlap"), F.max("at").alias("at"), F.max("at_y").alias("at_y"))
+               .where(enough).where(reach)
                .select("x", "y").join(first, ["x", "y"], "left_anti"))
     more = _linked(rest, single, words, percent)
     edges = links.union(more).union(copies.select("first", "id"))
