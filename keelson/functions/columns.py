@@ -34,8 +34,9 @@ def split_parts(c: str | Column, sep: str, count: int) -> list[Column]:
 
 
 def parse_number(c: str | Column) -> Column:
-    """Text read as a decimal number; anything that does not parse (``x12``, ``''``) is NULL."""
-    return _c(c).try_cast("double")
+    """Text read as a decimal number; anything else (``x12``, ``12d``, ``NaN``, `` 12``, ``''``) is NULL."""
+    decimal = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+    return F.when(_c(c).rlike(decimal), _c(c).try_cast("double"))
 
 
 def key_prefix(c: str | Column, sep: str = "_") -> Column:

@@ -30,22 +30,19 @@ def level_text(df: DataFrame, c: str) -> Column:
     return col(c).cast("string")
 
 
-def learn_levels(df: DataFrame, cols: Sequence[str], max_levels: int = 1000) -> dict[str, list[str]]:
-    """Distinct non-null levels of each column as text, sorted by code point."""
+def learn_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Distinct non-null levels of each column as text, sorted by code point.
+    They become column names, so there are no more of them than the output has columns."""
     if not cols:
         return {}
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), level_text(df, c).alias("level")) for c in cols
     ])).alias("p")).select("p.*").where(F.col("level").isNotNull()).distinct()
-    # The cap bounds what is collected, whatever the data holds.
-    rows = pairs.limit(max_levels * len(cols) + 1).collect()
+    rows = pairs.collect()
     found: dict[str, list[str]] = {c: [] for c in cols}
     for r in rows:
         found[r["column"]].append(r["level"])
-    for c, levels in found.items():
-        if len(levels) > max_levels:
-            raise ValueError(f"column {c!r} has more than {max_levels} levels; raise max_levels "
-                             "or encode it another way")
+    for levels in found.values():
         levels.sort(key=lambda s: s.encode("utf-8"))
     return found
 
@@ -70,8 +67,6 @@ class _OneHotParams(Params):
                       typeConverter=TypeConverters.toBoolean)
     dropInput = Param(Params._dummy(), "dropInput", "drop the category columns from the output",
                       typeConverter=TypeConverters.toBoolean)
-    maxLevels = Param(Params._dummy(), "maxLevels", "largest vocabulary accepted per column",
-                      typeConverter=TypeConverters.toInt)
 
 
 class OneHot(Estimator, _OneHotParams):
@@ -80,13 +75,13 @@ class OneHot(Estimator, _OneHotParams):
 
     @keyword_only
     def __init__(self, *, inputCols: Sequence[str] = (), dropFirst: bool = False,
-                 dropInput: bool = True, maxLevels: int = 1000):
+                 dropInput: bool = True):
         super().__init__()
-        self._setDefault(inputCols=[], dropFirst=False, dropInput=True, maxLevels=1000)
+        self._setDefault(inputCols=[], dropFirst=False, dropInput=True)
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "OneHotModel":
-        levels = learn_levels(dataset, self.getOrDefault("inputCols"), self.getOrDefault("maxLevels"))
+        levels = learn_levels(dataset, self.getOrDefault("inputCols"))
         return self._copyValues(OneHotModel(levels))
 
 

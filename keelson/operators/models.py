@@ -21,6 +21,7 @@ from pyspark.ml.classification import (LogisticRegression, LogisticRegressionMod
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
 from pyspark.sql import DataFrame
@@ -52,6 +53,22 @@ class CLogisticRegression(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionC
         return lr.fit(dataset)
 
 
+def logistic_optimum(data: DataFrame, C: float = 1.0, rounds: int = 8):
+    """The model that minimises ``C * sum(log-loss) + |w|^2 / 2`` over ``features`` and ``label``.
+
+    Solved by normal equations, which reach the optimum also where features depend on each other. Their
+    penalty is relative to the sum of ``p (1 - p)``, so the fit is repeated until that sum holds."""
+    spread = max(data.count(), 1) / 4
+    for _ in range(rounds):
+        model = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features", labelCol="label",
+                                            maxIter=100, tol=1e-9, regParam=1 / (C * spread)).fit(data)
+        p = F.col("prediction")
+        last, spread = spread, model.transform(data).agg(F.sum(p * (1 - p))).first()[0]
+        if abs(spread - last) <= 1e-6 * last:
+            break
+    return model
+
+
 def assembler(inputs: Sequence[str], output: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(inputs), outputCol=output, handleInvalid="error")
 

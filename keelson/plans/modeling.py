@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keelson.functions.columns import col
 from keelson.operators import metrics, profile, relational, selection
 from keelson.operators.encode import Standardize, interactions
-from keelson.operators.models import CLogisticRegression, assembler, forest, forest_pipeline
+from keelson.operators.models import CLogisticRegression, assembler, forest, forest_pipeline, logistic_optimum
 from keelson.plans import recipe
 from keelson.plans.features import (BASELINE_NUMERIC, INTERACTION_FEATURES, LINEAR_FEATURES,
                                     baseline_pipeline_stages, feature_tables, linear_frame, materialize)
@@ -169,7 +169,7 @@ def logistic_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the C = 1 logistic model on the 21 scaled features and products."""
     rows = materialize(interactions(_scaled_linear(read_table(spark, tables_dir, "manifest_train")),
                                     LINEAR_FEATURES))
-    return _coefficients(spark, _fit_logistic(rows, INTERACTION_FEATURES), INTERACTION_FEATURES)
+    return _coefficients(spark, logistic_optimum(assembler(INTERACTION_FEATURES).transform(_with_label(rows))), INTERACTION_FEATURES)
 
 
 def search_c(rows: DataFrame, names: list[str], folds: DataFrame, grid=C_GRID, parallelism: int = 2) -> DataFrame:

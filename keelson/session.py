@@ -15,15 +15,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "keelson",
+def build_session(master: str | None = None, app: str = "keelson",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """A session with adaptive execution (runtime broadcast, coalescing, skew splits) on."""
-    builder = (SparkSession.builder.master(master).appName(app)
+    """A session with adaptive execution (runtime broadcast, coalescing, skew splits) on. The master is
+    the one that the job was submitted to, unless ``master`` names another."""
+    builder = (SparkSession.builder.appName(app)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC"))
+    if master is not None:
+        builder = builder.master(master)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():

@@ -15,8 +15,10 @@ from pyspark.sql import types as T
 from keelson.sources.tables import nan_to_null
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV files with ``schema``; booleans parse case-insensitively."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+    """Read headed CSV files with ``schema``; booleans parse case-insensitively. A header that differs from
+    the schema is an error. Set ``multi_line`` for text that holds line breaks; each file is then one task.
+    """
     # Booleans are read as text and parsed here, so that a malformed boolean nulls only its
     # own field instead of the whole record.
     as_text = T.StructType([
@@ -26,7 +28,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     raw = (spark.read.schema(as_text)
            .option("header", "true")
            .option("mode", "PERMISSIVE")
-           .option("multiLine", "true")
+           .option("multiLine", str(multi_line).lower())
+           .option("enforceSchema", "false")
            .option("escape", '"')
            .option("encoding", "UTF-8")
            .option("nullValue", "")
@@ -58,6 +61,8 @@ def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as headed CSV (no index column) to the new folder ``path``."""
     (boolean_text(df).write.mode("errorifexists")
      .option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false")
      .option("escape", '"')
      .option("nullValue", "")
      .option("emptyValue", '""')

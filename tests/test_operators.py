@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.functions.columns import right_closed_bins, split_parts
+from keelson.functions.columns import parse_number, right_closed_bins, split_parts
 from keelson.operators import checks, groups, selection
+from keelson.operators.encode import interactions, learn_levels
 from keelson.operators.impute import FillStats, fill_statistics
 from keelson.plans import features, modeling, recipe, validation
 from keelson.plans.features import FeatureTables
@@ -148,6 +149,37 @@ def test_logistic_matches_newton(spark, small_dir):
     assert np.allclose(got, w, rtol=1e-4, atol=1e-6), (got, w)
 
 
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_interaction_model_reaches_the_optimum(spark, small_dir, size):
+    tables = os.path.join(os.path.dirname(small_dir), size)
+    coef = {r["term"]: r["coefficient"] for r in modeling.logistic_interactions(spark, tables).collect()}
+    names = [n for n in coef if n != "intercept"]
+    rows = interactions(modeling._scaled_linear(read_table(spark, tables, "manifest_train")), features.LINEAR_FEATURES).toPandas()
+    w = _newton(rows[names].to_numpy(float), rows["Transported"].to_numpy(float), 1.0)
+    assert np.allclose([coef["intercept"]] + [coef[n] for n in names], w, rtol=1e-4, atol=1e-6)
+
+
+def test_only_decimal_text_is_a_number(spark):
+    # Made-up cabin numbers, most of them no decimal numbers.
+    texts = ["12", "012", "12.0", "-3", "12d", "12f", "0x1p3", " 12", "NaN", "inf", "", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_number("t")).collect()]
+    assert got == [12.0, 12.0, 12.0, -3.0] + [None] * 8
+
+
+def test_every_level_gets_a_column(spark):
+    levels = learn_levels(spark.range(1500).select(F.col("id").cast("string").alias("c")), ["c"])
+    assert len(levels["c"]) == 1500
+
+
+def test_csv_keeps_outer_spaces_and_checks_the_header(spark, tmp_path):
+    names = spark.createDataFrame([(" Ann Lee ", 1)], "name string, n int")  # a made-up name
+    path = str(tmp_path / "names")
+    write_csv(names, path)
+    assert read_csv(spark, path, names.schema).collect() == names.collect()
+    with pytest.raises(Exception):
+        read_csv(spark, path, names.select("n", "name").schema).collect()
+
+
 def test_csv_round_trip(spark, small_dir, tmp_path):
     train = read_table(spark, small_dir, "manifest_train")
     path = str(tmp_path / "manifest")
