@@ -129,9 +129,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
 
     terms = cut(texts.mapInArrow(read, "id long, toxic int, bins array<long>"))
     made = terms.coalesce(1).mapInArrow(fit, "c binary, b binary, w binary, f binary").collect()[0]
-    weight = np.frombuffer(made.w, np.float32)
+    weight, factors = np.frombuffer(made.w, np.float32), np.frombuffer(made.f, np.float32)
     return FactorModel(np.frombuffer(made.c, np.int32), float(np.frombuffer(made.b)[0]), weight,
-                       np.frombuffer(made.f, np.float32).reshape(len(weight), -1))
+                       factors.reshape(len(weight), len(factors) // max(1, len(weight))))
 
 
 def score_toxicity(docs: DataFrame, model: FactorModel) -> DataFrame:
