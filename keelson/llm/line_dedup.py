@@ -3,11 +3,12 @@
 Lines within ``k`` edits of each other share at least one of ``k + 1`` segments unchanged. Each line is
 indexed by its segments, and looks up the substrings of its own that could be a segment of an equally long
 or up to ``k`` characters shorter line; few start places qualify. Lines that meet at a key are compared by
-edit distance, with bit vectors that hold only the band of the matrix within ``k`` of its diagonal.
+edit distance, of which only the band within ``k`` of the diagonal is filled in.
 
-Lines that share a key are first compared with the key's smallest line alone. Those it links are one class
-already, so the second comparison takes only lines of different classes, and a thousand variants of one
-line cost about a thousand comparisons.
+Lines that share a key are first compared with one of them, the key's lead. Those it links are one class
+already, so the second comparison takes only lines of different classes. Of these, it takes only lines that
+leave the lead's text at about the same place, from the start and from the end: thousands of variants of one
+line, each with a word changed somewhere, are not compared with each other.
 """
 
 from __future__ import annotations
@@ -43,17 +44,64 @@ def segment_keys(k: int) -> str:
     return f"array({', '.join(keys)})"
 
 
-def _linked(pairs: DataFrame, lines: DataFrame, k: int) -> DataFrame:
-    """Those of the materialised ``pairs`` (low, high) of line ids that are within ``k`` edits."""
-    ids = cut(pairs.select(F.col("low").alias("line_id")).union(pairs.select("high")).distinct())
+def _texts(pairs: DataFrame, lines: DataFrame, a: str, b: str) -> DataFrame:
+    """The materialised ``pairs`` of line ids in columns ``a`` and ``b``, with the lines as ``x`` and ``y``."""
+    ids = cut(pairs.select(F.col(a).alias("line_id")).union(pairs.select(b)).distinct())
     texts = cut(lines.join(small(ids), "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")))
-    full = (pairs.join(texts.select(F.col("line_id").alias("low"), F.col("line").alias("a")), "low")
-            .join(texts.select(F.col("line_id").alias("high"), F.col("line").alias("b")), "high"))
-    # An edit changes the length by at most one, and the counts of two characters by one each.
-    counts = " + ".join(f"abs(length(replace(a, '{c}')) - length(replace(b, '{c}')) - length(a) + length(b))" for c in "etaoinsr")
-    full = full.where(f"abs(length(a) - length(b)) <= {k} and {counts} <= {2 * k}")
-    # With a bound the built-in distance fills in only the band, and gives -1 beyond it.
-    return cut(full.where(F.levenshtein("a", "b", k) >= 0).select("low", "high"))
+    return (pairs.join(texts.select(F.col("line_id").alias(a), F.col("line").alias("x")), a)
+            .join(texts.select(F.col("line_id").alias(b), F.col("line").alias("y")), b))
+
+
+def _common_start(x: str, y: str) -> str:
+    """How many characters ``x`` and ``y``, of which the shorter has ``most``, share at their start, by bisection."""
+    steps = ", ".join(str(1 << i) for i in range(30, -1, -1))
+    return (f"aggregate(array({steps}), 0, (p, s) -> "
+            f"if(p + s <= most and substring({x}, p + 1, s) = substring({y}, p + 1, s), p + s, p))")
+
+
+def _reach(k: int, x: str, y: str, same: str) -> str:
+    """Where at the latest another line may leave ``y`` for the first time, if it is within ``k`` edits of
+    ``x``, which leaves ``y`` after ``same`` characters.
+
+    As long as the other line equals ``y``, each start of ``x`` is within ``k`` edits of a start of ``y``. The
+    first tried length for which there is none gives the answer.
+    """
+    tries = []
+    for size in (6 * k, 12 * k, 24 * k, 48 * k):
+        starts = " and ".join(f"levenshtein(substring({x}, {same} + 1, {size}), substring({y}, {same} + 1, {size + more}), {k}) < 0"
+                              for more in range(-k, k + 1))
+        tries.append(f"when {same} + {size} <= char_length({x}) and {starts} then {same} + {size + k}")
+    return f"case {' '.join(tries)} else char_length({x}) + {k} end"
+
+
+def _compared_with_lead(pairs: DataFrame, lines: DataFrame, k: int) -> DataFrame:
+    """``(lead, line_id, near, size, head, head_reach, tail, tail_reach)``: whether the two are within ``k`` edits,
+    the lead's length, how many characters they share at the start and at the end, and the reach of either."""
+    full = _texts(pairs, lines, "lead", "line_id").withColumns({
+        "size": F.char_length("x"), "most": F.least(F.char_length("x"), F.char_length("y")),
+        "back_x": F.reverse("x"), "back_y": F.reverse("y")})
+    full = full.withColumns({"head": F.expr(_common_start("x", "y")), "tail": F.expr(_common_start("back_x", "back_y"))})
+    return cut(full.select(
+        "lead", "line_id", (F.levenshtein("x", "y", k) >= 0).alias("near"), "size",
+        "head", F.expr(_reach(k, "y", "x", "head")).alias("head_reach"),
+        "tail", F.expr(_reach(k, "back_y", "back_x", "tail")).alias("tail_reach")))
+
+
+def _pairs_of_classes(placed: DataFrame) -> DataFrame:
+    """``(low, high)``: lines of different classes that share a key and may be near each other.
+
+    Two near lines leave the key's lead at about the same place, seen from the start and from the end. Places
+    are parted into at most 65 cells by the line's length, and a line looks up the cells within its reach.
+    """
+    width = "greatest(16, size div 64)"
+    at = placed.withColumn("cell", F.expr(f"head div {width}"))
+    upto = placed.withColumn("cell", F.expr(f"explode(sequence(head div {width}, least(head_reach, size) div {width}))"))
+    names = ["line_id", "component", "own", "head", "head_reach", "tail", "tail_reach"]
+    other = at.select("key", "cell", *(F.col(c).alias(f"{c}_2") for c in names))
+    return (upto.join(other, ["key", "cell"])
+            .where("component <> component_2 and (own or own_2) and head_2 between head and head_reach")
+            .where("if(tail <= tail_2, tail_2 <= tail_reach, tail <= tail_reach_2)")
+            .select(F.least("line_id", "line_id_2").alias("low"), F.greatest("line_id", "line_id_2").alias("high")).distinct())
 
 
 def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2,
@@ -78,20 +126,18 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     shared = cut(keys.groupBy("key").agg(F.min(F.when(F.col("own"), F.col("line_id"))).alias("lead"),
                                          F.min("line_id").alias("lo"), F.max("line_id").alias("hi"))
                  .where("lead is not null and lo < hi").select("key", "lead"))
-    met = cut(keys.join(small(shared), "key").distinct())
-    first = cut(met.where("lead <> line_id").select(F.least("lead", "line_id").alias("low"), F.greatest("lead", "line_id").alias("high")).distinct())
-    links = _linked(first, long_lines, max_edits)
+    met = cut(keys.join(small(shared), "key").where("lead <> line_id").groupBy("key", "lead", "line_id").agg(F.max("own").alias("own")))
+    compared = _compared_with_lead(cut(met.select("lead", "line_id").distinct()), long_lines, max_edits)
 
-    # What is left: keys whose lines are not yet all in one class.
-    groups = connected_components(links).withColumnRenamed("node", "line_id")
-    placed = met.join(groups, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
+    # What is left: keys whose lines are not yet all in one class. Their leads have met every line already.
+    groups = connected_components(compared.where("near").select("lead", "line_id"))
+    classes = groups.withColumnRenamed("node", "line_id")
+    placed = met.join(classes, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = cut(placed.join(mixed.select("key"), "key", "left_semi"))
-    other = placed.where("own").select("key", F.col("line_id").alias("other_id"), F.col("component").alias("other"))
-    rest = cut(placed.join(other, "key").where("component <> other")
-               .select(F.least("other_id", "line_id").alias("low"), F.greatest("other_id", "line_id").alias("high"))
-               .distinct().join(first, ["low", "high"], "left_anti"))
-    groups = connected_components(links.union(_linked(rest, long_lines, max_edits)))
+    placed = cut(placed.join(mixed.select("key"), "key", "left_semi").join(compared.drop("near"), ["lead", "line_id"]))
+    rest = cut(_pairs_of_classes(placed))
+    more = _texts(rest, long_lines, "low", "high").where(F.levenshtein("x", "y", max_edits) >= 0).select("low", "high")
+    groups = connected_components(groups.union(more))
 
     rows = (lines.select("doc_id", "line_no", "line_id").join(small(groups), F.col("line_id") == F.col("node"), "left")
             .select("doc_id", "line_no", F.coalesce("component", "line_id").alias("class")))

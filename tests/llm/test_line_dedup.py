@@ -24,6 +24,34 @@ def edited(rng, line, edits):
     return "".join(out)
 
 
+def near(a, b):
+    if a == b or min(len(a), len(b)) < 24 or abs(len(a) - len(b)) > 2:
+        return a == b
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1] <= 2
+
+
+def classes_by_all_pairs(texts):
+    """The first place of every line's class, from comparing every two lines."""
+    places = [((i, n), line) for i, t in enumerate(texts) if t for n, line in enumerate(t.split("\n")) if line.strip()]
+    first = {p: p for p, _ in places}
+    for a, (p, x) in enumerate(places):
+        for q, y in places[a + 1:]:
+            if first[p] != first[q] and near(x, y):
+                low, high = sorted((first[p], first[q]))
+                first = {k: low if v == high else v for k, v in first.items()}
+    return first
+
+
+def classes(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(r.doc_id, r.line_no): (r.first_doc_id, r.first_line_no) for r in line_classes(df).collect()}
+
+
 def test_classes_equal_all_pairs(spark):
     rng = random.Random(5)
     families = [made_up_line(rng, rng.randint(24, 90)) for _ in range(25)]
@@ -32,27 +60,23 @@ def test_classes_equal_all_pairs(spark):
         lines = [edited(rng, rng.choice(families), rng.choice([0, 0, 1, 2, 3])) for _ in range(4)]
         texts.append("\n".join(lines + [rng.choice(["", "short", "Short", " \t "])]))
     texts += [None, "", "\n\n"]
-    places = [((i, n), line) for i, t in enumerate(texts) if t for n, line in enumerate(t.split("\n")) if line.strip()]
+    assert classes(spark, texts) == classes_by_all_pairs(texts)
 
-    def near(a, b):
-        if a == b or min(len(a), len(b)) < 24:
-            return a == b
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            last, row[0] = row[0], i
-            for j, y in enumerate(b, 1):
-                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-        return row[-1] <= 2
 
-    first = {p: p for p, _ in places}
-    for a, (p, x) in enumerate(places):
-        for q, y in places[a + 1:]:
-            if abs(len(x) - len(y)) <= 2 and first[p] != first[q] and near(x, y):
-                low, high = sorted((first[p], first[q]))
-                first = {k: low if v == high else v for k, v in first.items()}
-    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {(r.doc_id, r.line_no): (r.first_doc_id, r.first_line_no) for r in line_classes(df).collect()}
-    assert got == first
+def test_variants_of_one_line(spark):
+    # Made-up lines that share most of their text: some words replaced, then up to two edits.
+    rng = random.Random(11)
+    texts = []
+    for base in (made_up_line(rng, 170), "ab " * 50, "a" * 120):
+        variants = [base]
+        for _ in range(14):
+            line = base
+            for _ in range(rng.choice([1, 1, 2])):
+                at = rng.randrange(len(line) - 6)
+                line = line[:at] + "".join(rng.choice("uvwé") for _ in range(rng.choice([3, 5, 6]))) + line[at + rng.choice([4, 5, 6]):]
+            variants.append(line)
+        texts += [edited(rng, v, rng.choice([0, 1, 1, 2])) for v in variants for _ in range(3)]
+    assert classes(spark, texts) == classes_by_all_pairs(texts)
 
 
 def test_repeated_lines_go_and_columns_stay(spark):
