@@ -20,6 +20,8 @@ from keelson.llm.graph import connected_components
 from keelson.llm.scratch import cut, small, text_table
 
 
+# Letters that are counted to tell lines apart before their texts are fetched: an edit changes two counts by one.
+COUNTED = "etaoinshrdlu"
 # A line that holds more than white space.
 FILLED = r"[^\x20\x09-\x0D]"
 
@@ -28,12 +30,13 @@ def _substring_hash(k: int, less: int, i: int, shift: int) -> str:
     """Hash of what stands in this line, moved by ``shift``, where segment ``i`` of a line that is ``less``
     characters shorter stands. The last segments of a line are the longer ones."""
     size, longer = f"((n - {less}) div {k + 1})", f"((n - {less}) % {k + 1})"
-    start = f"int({size} * {i} + greatest(0, {longer} - {k + 1 - i}) + {1 + shift})"
-    return f"xxhash64(n - {less}, {i}, substring(line, {start}, int({size} + if({longer} >= {k + 1 - i}, 1, 0))))"
+    start = f"int({size} * {i} + greatest(0, {longer} - {k + 1 - i}) + {shift})"
+    return f"xxhash64(n - {less}, {i}, substring(wide, 4 * {start} + 1, 4 * int({size} + if({longer} >= {k + 1 - i}, 1, 0))))"
 
 
 def segment_keys(k: int) -> str:
-    """All keys of a line of ``n`` characters: ``(own, key)`` for its segments and its look-ups."""
+    """All keys of a line of ``n`` characters: ``(own, key)`` for its segments and its look-ups. ``wide`` is the
+    line in four bytes a character, where a place is found without reading what stands before it."""
     keys = []
     for less in range(k + 1):
         for i in range(k + 1):
@@ -76,7 +79,8 @@ def _reach(k: int, x: str, y: str, same: str) -> str:
 
 def _compared_with_lead(pairs: DataFrame, lines: DataFrame, k: int) -> DataFrame:
     """``(lead, line_id, near, size, head, head_reach, tail, tail_reach)``: whether the two are within ``k`` edits,
-    the lead's length, how many characters they share at the start and at the end, and the reach of either."""
+    the lead's length, how many characters they share at the start and at the end, the reach of either, and
+    the line's letter counts."""
     full = _texts(pairs, lines, "lead", "line_id").withColumns({
         "size": F.char_length("x"), "most": F.least(F.char_length("x"), F.char_length("y")),
         "back_x": F.reverse("x"), "back_y": F.reverse("y")})
@@ -84,23 +88,26 @@ def _compared_with_lead(pairs: DataFrame, lines: DataFrame, k: int) -> DataFrame
     return cut(full.select(
         "lead", "line_id", (F.levenshtein("x", "y", k) >= 0).alias("near"), "size",
         "head", F.expr(_reach(k, "y", "x", "head")).alias("head_reach"),
-        "tail", F.expr(_reach(k, "back_y", "back_x", "tail")).alias("tail_reach")))
+        "tail", F.expr(_reach(k, "back_y", "back_x", "tail")).alias("tail_reach"),
+        *((F.char_length("y") - F.char_length(F.replace("y", F.lit(c)))).alias(f"n_{c}") for c in COUNTED)))
 
 
-def _pairs_of_classes(placed: DataFrame) -> DataFrame:
-    """``(low, high)``: lines of different classes that share a key and may be near each other.
+def _pairs_of_classes(placed: DataFrame, k: int) -> DataFrame:
+    """``(low, high)``: lines of different classes that share a lead and may be near each other.
 
-    Two near lines leave the key's lead at about the same place, seen from the start and from the end. Places
+    Two near lines leave the lead at about the same place, seen from the start and from the end. Places
     are parted into at most 65 cells by the line's length, and a line looks up the cells within its reach.
     """
     width = "greatest(16, size div 64)"
     at = placed.withColumn("cell", F.expr(f"head div {width}"))
     upto = placed.withColumn("cell", F.expr(f"explode(sequence(head div {width}, least(head_reach, size) div {width}))"))
-    names = ["line_id", "component", "own", "head", "head_reach", "tail", "tail_reach"]
-    other = at.select("key", "cell", *(F.col(c).alias(f"{c}_2") for c in names))
-    return (upto.join(other, ["key", "cell"])
+    names = ["line_id", "component", "own", "head", "head_reach", "tail", "tail_reach", *(f"n_{c}" for c in COUNTED)]
+    other = at.select("lead", "cell", *(F.col(c).alias(f"{c}_2") for c in names))
+    counts = " + ".join(f"abs(n_{c} - n_{c}_2)" for c in COUNTED)
+    return (upto.join(other, ["lead", "cell"])
             .where("component <> component_2 and (own or own_2) and head_2 between head and head_reach")
             .where("if(tail <= tail_2, tail_2 <= tail_reach, tail <= tail_reach_2)")
+            .where(f"{counts} <= {2 * k}")
             .select(F.least("line_id", "line_id_2").alias("low"), F.greatest("line_id", "line_id_2").alias("high")).distinct())
 
 
@@ -121,7 +128,8 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lines = (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("line_no", "line"))
              .where(F.col("line").rlike(FILLED)).withColumn("line_id", F.xxhash64("line")))
     long_lines = lines.withColumn("n", F.char_length("line")).where(f"n >= {min_chars}")
-    keys = long_lines.select("line_id", F.expr(f"inline({segment_keys(max_edits)})"))
+    wide = long_lines.select("line_id", "n", F.encode("line", "UTF-32").alias("wide"))
+    keys = wide.select("line_id", F.expr(f"inline({segment_keys(max_edits)})"))
 
     shared = cut(keys.groupBy("key").agg(F.min(F.when(F.col("own"), F.col("line_id"))).alias("lead"),
                                          F.min("line_id").alias("lo"), F.max("line_id").alias("hi"))
@@ -134,8 +142,8 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     classes = groups.withColumnRenamed("node", "line_id")
     placed = met.join(classes, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    placed = cut(placed.join(mixed.select("key"), "key", "left_semi").join(compared.drop("near"), ["lead", "line_id"]))
-    rest = cut(_pairs_of_classes(placed))
+    placed = placed.join(mixed.select("key"), "key", "left_semi").groupBy("lead", "line_id", "component").agg(F.max("own").alias("own"))
+    rest = cut(_pairs_of_classes(cut(placed.join(compared.drop("near"), ["lead", "line_id"])), max_edits))
     more = _texts(rest, long_lines, "low", "high").where(F.levenshtein("x", "y", max_edits) >= 0).select("low", "high")
     groups = connected_components(groups.union(more))
 
