@@ -177,7 +177,7 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             .where("rows > 1").drop("rows"))
     shared = cut(rare.unionByName(columns.where("hot")).drop("hot"))
 
-    near = F.expr(f"100 * least(n, m) >= {percent} * greatest(n, m)")
+    near = F.expr(f"100L * least(n, m) >= {percent}L * greatest(n, m)")
     lead = shared.groupBy("gram").agg(F.min(F.struct("id", "n")).alias("low")).select(
         "gram", F.col("low.id").alias("x"), F.col("low.n").alias("m"))
     enough = f"overlap > least(n, m) div {SPARE}"
@@ -193,8 +193,10 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     other = placed.select("gram", F.col("id").alias("y"), F.col("n").alias("m"), F.col("at").alias("at_y"),
                           F.col("component").alias("component_y"))
     # After their last shared column the two sets have this many more in common at most.
-    reach = f"(100 + {percent}) * (overlap + least(n - at, m - at_y) - 1) >= {percent} * (n + m)"
-    rest = cut(placed.join(other, "gram").where("id < y and component <> component_y").where(near)
+    reach = f"{100 + percent}L * (overlap + least(n - at, m - at_y) - 1) >= {percent}L * (n + m)"
+    # At any shared column: what both sets can share before it, and from it on.
+    even = f"{100 + percent}L * (least(at, at_y) + least(n - at, m - at_y)) >= {percent}L * (n + m)"
+    rest = cut(placed.join(other, "gram").where("id < y and component <> component_y").where(near).where(even)
                .groupBy(F.col("id").alias("x"), "y", "n", "m")
                .agg(F.count("*").alias("overlap"), F.max("at").alias("at"), F.max("at_y").alias("at_y"))
                .where(enough).where(reach)
