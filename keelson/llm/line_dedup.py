@@ -111,22 +111,16 @@ def _pairs_of_classes(placed: DataFrame, k: int) -> DataFrame:
             .select(F.least("line_id", "line_id_2").alias("low"), F.greatest("line_id", "line_id_2").alias("high")).distinct())
 
 
-def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2,
-                 min_chars: int = 24) -> DataFrame:
-    """``(doc_id, line_no, first_doc_id, first_line_no, repeated)`` for every line of ``docs`` with more
-    than white space.
+def _filled_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``(doc_id, line_no, line, line_id)`` of all lines with more than white space."""
+    return (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("line_no", "line"))
+            .where(F.col("line").rlike(FILLED)).withColumn("line_id", F.xxhash64("line")))
 
-    Lines are parted by newlines and counted from 0. Two lines of at least ``min_chars`` characters link
-    within ``max_edits`` edits, shorter ones only if equal. ``first_*`` is the smallest place, by document
-    and line, among all lines that links reach, and ``repeated`` is true for every other line.
 
-    Lines are told apart by a 64-bit hash. Null and empty texts have no lines. Rows with a null id come
-    first in order. Repeated rows count as one.
-    """
+def _linked(lines: DataFrame, max_edits: int, min_chars: int) -> tuple[DataFrame, DataFrame]:
+    """The classes of different lines, as ``connected_components`` gives them, and the links that make them."""
     if not max_edits < min_chars or not 0 < max_edits <= 20:
         raise ValueError("max_edits must be from 1 to 20 and below min_chars")
-    lines = (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("line_no", "line"))
-             .where(F.col("line").rlike(FILLED)).withColumn("line_id", F.xxhash64("line")))
     long_lines = lines.withColumn("n", F.char_length("line")).where(f"n >= {min_chars}")
     wide = long_lines.select("line_id", "n", F.encode("line", "UTF-32").alias("wide"))
     keys = wide.select("line_id", F.expr(f"inline({segment_keys(max_edits)})"))
@@ -144,9 +138,24 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     placed = placed.join(mixed.select("key"), "key", "left_semi").groupBy("lead", "line_id", "component").agg(F.max("own").alias("own"))
     rest = cut(_pairs_of_classes(cut(placed.join(compared.drop("near"), ["lead", "line_id"])), max_edits))
-    more = _texts(rest, long_lines, "low", "high").where(F.levenshtein("x", "y", max_edits) >= 0).select("low", "high")
-    groups = connected_components(groups.union(more))
+    more = cut(_texts(rest, long_lines, "low", "high").where(F.levenshtein("x", "y", max_edits) >= 0).select("low", "high"))
+    return connected_components(groups.union(more)), compared.where("near").select("lead", "line_id").union(more)
 
+
+def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2,
+                 min_chars: int = 24) -> DataFrame:
+    """``(doc_id, line_no, first_doc_id, first_line_no, repeated)`` for every line of ``docs`` with more
+    than white space.
+
+    Lines are parted by newlines and counted from 0. Two lines of at least ``min_chars`` characters link
+    within ``max_edits`` edits, shorter ones only if equal. ``first_*`` is the smallest place, by document
+    and line, among all lines that links reach, and ``repeated`` is true for every other line.
+
+    Lines are told apart by a 64-bit hash. Null and empty texts have no lines. Rows with a null id come
+    first in order. Repeated rows count as one.
+    """
+    lines = _filled_lines(docs, id_col, text_col)
+    groups = _linked(lines, max_edits, min_chars)[0]
     rows = (lines.select("doc_id", "line_no", "line_id").join(small(groups), F.col("line_id") == F.col("node"), "left")
             .select("doc_id", "line_no", F.coalesce("component", "line_id").alias("class")))
     rows = cut(rows)
@@ -157,15 +166,43 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     (F.col("head") != place).alias("repeated")).distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:
-    """``docs`` without the lines that ``line_classes`` calls repeated, except those shorter than
-    ``min_chars``, which often carry structure. Texts that lose all their filled lines are left out;
-    texts that had none stay. All columns are kept."""
-    least = rules.get("min_chars", 24)
-    repeated = (line_classes(docs, id_col, text_col, **rules).where("repeated")
+def _near_kept_lines(lines: DataFrame, groups: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """``line_id`` of lines within ``k`` edits of another line that is not among them.
+
+    The first line of each class stays, and what is near it goes. Of the others a line goes if it has a link
+    to one that stays, where the smaller id decides first.
+    """
+    members = cut(groups.toDF("line_id", "class").union(groups.select("component", "component").distinct()))
+    heads = cut(lines.join(small(members), "line_id").groupBy("class").agg(F.min_by("line_id", F.struct("doc_id", "line_no")).alias("head")))
+    pairs = cut(members.join(small(heads), "class").where("line_id <> head").select("head", "line_id"))
+    compared = cut(_texts(pairs, lines, "head", "line_id").select("line_id", (F.levenshtein("x", "y", k) >= 0).alias("near")))
+    gone, far = compared.where("near").select("line_id"), compared.where("not near").select("line_id")
+    a, b = (F.col(c) for c in links.columns)
+    left = cut(links.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high")).distinct()
+               .join(far.toDF("low"), "low", "left_semi").join(far.toDF("high"), "high", "left_semi"))
+    while left.take(1):
+        stay = left.select("low").distinct().join(left.select(F.col("high").alias("low")), "low", "left_anti")
+        out = cut(left.join(stay, "low", "left_semi").select("high").distinct())
+        gone = gone.union(out)
+        left = cut(left.join(out, "high", "left_anti").join(out.toDF("low"), "low", "left_anti"))
+    return cut(gone)
+
+
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2,
+                        min_chars: int = 24) -> DataFrame:
+    """``docs`` without the lines that equal an earlier line or are within ``max_edits`` edits of a line that
+    stays. A class of ``line_classes`` can link lines that are far apart, so several of its lines may stay,
+    the first always. Lines shorter than ``min_chars`` stay, as they often carry structure. Texts that lose
+    all their filled lines are left out; texts that had none stay. All columns are kept."""
+    filled = _filled_lines(docs, id_col, text_col).where(F.char_length("line") >= min_chars)
+    near = _near_kept_lines(filled, *_linked(filled, max_edits, min_chars), max_edits)
+    places, place = cut(filled.select("doc_id", "line_no", "line_id")), F.struct("doc_id", "line_no")
+    equal = cut(places.groupBy("line_id").agg(F.min(place).alias("head"), F.max(place).alias("last")).where("head <> last").select("line_id", "head"))
+    repeated = (places.join(small(equal), "line_id", "left").join(small(near.withColumn("near", F.lit(True))), "line_id", "left")
+                .where(F.col("near") | (F.col("head") != place))
                 .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone")))
     lines = F.split(F.col(text_col).cast("string"), "\n")
-    kept = F.filter(lines, lambda line, i: (F.char_length(line) < least) | ~F.array_contains("_gone", i))
+    kept = F.filter(lines, lambda line, i: (F.char_length(line) < min_chars) | ~F.array_contains("_gone", i))
     joined = docs.join(small(cut(repeated)), F.col(id_col).eqNullSafe(F.col("_id")), "left")
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     return (joined.withColumn(text_col, text).where(F.col("_gone").isNull() | F.col(text_col).rlike(FILLED))

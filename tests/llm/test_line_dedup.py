@@ -86,3 +86,14 @@ def test_repeated_lines_go_and_columns_stay(spark):
     got = {r.doc_id: (r.text, r.line) for r in drop_repeated_lines(df).collect()}
     assert got == {1: (rows[0][1], "en"), 2: ("ok", "en"), 4: (None, None), None: ("", "fr")}
     assert drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_lines_far_from_every_kept_line_stay(spark):
+    # Made-up log lines that link by one digit at a time, from the first to the last.
+    numbers = ["000000", "000001", "000011", "000111", "001111", "011111", "111111", "111112", "111122", "111222", "111222"]
+    lines = [f"made-up entry of unit {n} is complete" for n in numbers]
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.first_doc_id for r in line_classes(df).collect()} == {0}
+    kept = {r.doc_id: r.text for r in drop_repeated_lines(df).collect()}
+    assert 0 in kept and len(set(kept.values())) == len(kept) < 8
+    assert all(any(near(line, k) for k in kept.values()) for line in lines)
