@@ -39,8 +39,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """A sample with the target shares of sources, languages and topics."""
-    return _without(docs, mixing.mix_documents(docs).where("not kept").select("doc_id"))
+    """A sample towards the target shares of sources, languages and topics, as large as they allow."""
+    return _without(docs, mixing.mix_documents(docs, size=1.0).where("not kept").select("doc_id"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -96,3 +96,14 @@ def test_mix_meets_its_targets(spark, odd):
     kept = got[got.kept].groupby("lang").tokens.sum()
     assert abs(kept["en"] / kept.sum() - 0.5) < 0.06
     assert mix_documents(odd).count() == 7 and mix_documents(odd.limit(0)).count() == 0
+
+
+def test_a_scarce_source_does_not_shrink_the_others(spark):
+    rows = [(i, "w " * 1000, "en", "large") for i in range(2000)] + [(2000, "w " * 10, "en", "tiny"), (2001, "w " * 10, "rare", "large")]
+    got = mix_documents(spark.createDataFrame(rows, SCHEMA), size=1.0).toPandas()
+    assert (got.probability[got.tokens == 10] > 0.999).all()
+    assert (got.tokens * got.probability).sum() > 0.99 * got.tokens.sum()
+    aims = {"source": spark.createDataFrame([("large", 0.5), ("tiny", 0.5)], "source string, share double")}
+    got = mix_documents(spark.createDataFrame(rows, SCHEMA), targets=aims, size=0.5).toPandas()
+    large = got[got.source == "large"]
+    assert (got.probability[got.source == "tiny"] > 0.999).all() and abs((large.tokens * large.probability).sum() / got.tokens.sum() - 0.25) < 0.01
