@@ -203,7 +203,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone")))
     lines = F.split(F.col(text_col).cast("string"), "\n")
     kept = F.filter(lines, lambda line, i: (F.char_length(line) < min_chars) | ~F.array_contains("_gone", i))
-    joined = docs.join(small(cut(repeated)), F.col(id_col).eqNullSafe(F.col("_id")), "left")
+    joined = docs.join(cut(repeated), F.col(id_col).eqNullSafe(F.col("_id")), "left")
     text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     return (joined.withColumn(text_col, text).where(F.col("_gone").isNull() | F.col(text_col).rlike(FILLED))
             .select(*docs.columns))

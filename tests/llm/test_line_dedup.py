@@ -97,3 +97,15 @@ def test_lines_far_from_every_kept_line_stay(spark):
     kept = {r.doc_id: r.text for r in drop_repeated_lines(df).collect()}
     assert 0 in kept and len(set(kept.values())) == len(kept) < 8
     assert all(any(near(line, k) for k in kept.values()) for line in lines)
+
+
+def test_line_numbers_are_not_sent_to_every_worker(spark):
+    df = spark.createDataFrame([(i, "this made-up line stands in all documents") for i in range(3)] + [(None, "short")], "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = drop_repeated_lines(df)
+        assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+        assert {r.doc_id for r in got.collect()} == {0, None}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
