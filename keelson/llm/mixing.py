@@ -10,10 +10,14 @@ targets still allow.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.scratch import cut, text_table
+from keelson.llm.scratch import stored, text_table
+
+logger = logging.getLogger(__name__)
 
 # Topics by the first kind of content that a text shows.
 TOPICS = {
@@ -46,12 +50,13 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 30, tole
     Sums may then stay below their targets, and it also stops once a round changes no weight by more than
     ``tolerance``.
     """
-    now = cut(cells.withColumn("weight", F.col("tokens").cast("double")))
-    shares = {dim: cut(t.join(now.where("weight > 0").select(dim).distinct(), dim)
-                       .withColumn("share", F.col("share") / F.sum("share").over(_all()))) for dim, t in targets.items()}
+    now = stored(cells.withColumn("weight", F.col("tokens").cast("double")))
+    shares = {dim: stored(t.join(now.where("weight > 0").select(dim).distinct(), dim)) for dim, t in targets.items()}
+    sums = {dim: t.agg(F.sum("share")).first()[0] or 1.0 for dim, t in shares.items()}
+    shares = {dim: t.withColumn("share", F.col("share") / F.lit(sums[dim])) for dim, t in shares.items()}
     if budget:
         # A value that lacks tokens falls short by itself; the totals of the other keys follow the sum that is left.
-        shares = {dim: cut(t.join(now.groupBy(dim).agg(F.sum("tokens").alias("t")), dim)
+        shares = {dim: stored(t.join(now.groupBy(dim).agg(F.sum("tokens").alias("t")), dim)
                            .select(dim, F.least("share", F.col("t") / F.lit(float(budget))).alias("share"))) for dim, t in shares.items()}
         sums = {dim: t.agg(F.sum("share")).first()[0] or 1.0 for dim, t in shares.items()}
         shares = {dim: t.withColumn("share", F.col("share") * F.lit(min(sums.values()) / sums[dim])) for dim, t in shares.items()}
@@ -65,21 +70,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 30, tole
                    .withColumn("weight", F.least(F.col("weight") * F.col("factor"), most))
                    .withColumn(f"off_{dim}", F.abs(F.col("factor") - 1)).drop("factor"))
             off.append(F.max(F.when(F.col("weight") > 0, F.col(f"off_{dim}"))))
-        now = cut(now)
+        now = stored(now)
         moved = F.max(F.when(F.col("weight") > 0, F.abs(F.col("weight") / F.col("last") - 1)))
         worst, moved = now.agg(F.greatest(*off, F.lit(0.0)), F.coalesce(moved, F.lit(0.0))).first()
         now = now.drop("last", *(f"off_{dim}" for dim in shares))
         if worst <= tolerance or budget and moved <= tolerance:
             break
+    else:
+        logger.warning("after %d rounds a sum is still off its target by %.1f %%", rounds, 100 * worst)
     return now
 
 
-def _all():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()  # target tables have one row per source, language or topic
-
-
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                   lang_col: str = "lang", topic: Column | None = None, targets: dict[str, DataFrame] | None = None,
                   power: float = 0.9, seed: int = 0, size: float | None = None) -> DataFrame:
@@ -101,9 +102,9 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.coalesce(F.col(lang_col).cast("string"), F.lit("")).alias("lang"),
         (topic if topic is not None else topic_of(text)).alias("topic"),
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens"))
-    rows = cut(rows)
+    rows = stored(rows)
     dims = ["source", "lang", "topic"]
-    cells = cut(rows.groupBy(*dims).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
+    cells = stored(rows.groupBy(*dims).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
     aims = {dim: (targets or {}).get(dim) for dim in dims}
     aims = {dim: tempered(cells, dim, power) if aim is None else aim.toDF(dim, "share") for dim, aim in aims.items()}
     budget = size * (cells.agg(F.sum("tokens")).first()[0] or 0) if size else None
