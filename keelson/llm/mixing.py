@@ -60,15 +60,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 30, tole
                            .select(dim, F.least("share", F.col("t") / F.lit(float(budget))).alias("share"))) for dim, t in shares.items()}
         sums = {dim: t.agg(F.sum("share")).first()[0] or 1.0 for dim, t in shares.items()}
         shares = {dim: t.withColumn("share", F.col("share") * F.lit(min(sums.values()) / sums[dim])) for dim, t in shares.items()}
+    for dim, share in shares.items():
+        now = now.join(share.withColumnRenamed("share", f"aim_{dim}"), dim, "left")
+    now = stored(now.fillna(0.0, [f"aim_{dim}" for dim in shares]))
     most = F.col("tokens") / F.lit(float(budget)) if budget else F.lit(None).cast("double")
     for _ in range(rounds):
-        off, now = [], now.withColumn("last", F.col("weight"))
-        for dim, share in shares.items():
-            sums = now.groupBy(dim).agg(F.sum("weight").alias("have")).join(share, dim, "left")
-            factor = F.when(F.col("have") > 0, F.coalesce("share", F.lit(0.0)) / F.col("have")).otherwise(0.0)
-            now = (now.join(sums.select(dim, factor.alias("factor")), dim)
-                   .withColumn("weight", F.least(F.col("weight") * F.col("factor"), most))
-                   .withColumn(f"off_{dim}", F.abs(F.col("factor") - 1)).drop("factor"))
+        now, off = now.withColumn("last", F.col("weight")), []
+        for dim in shares:
+            sums = now.groupBy(dim).agg(F.sum("weight").alias("have"))
+            factor = F.when(F.col("have") > 0, F.col(f"aim_{dim}") / F.col("have")).otherwise(0.0)
+            now = (now.join(sums, dim).withColumn("weight", F.least(F.col("weight") * factor, most))
+                   .withColumn(f"off_{dim}", F.abs(factor - 1)).drop("have"))
             off.append(F.max(F.when(F.col("weight") > 0, F.col(f"off_{dim}"))))
         now = stored(now)
         moved = F.max(F.when(F.col("weight") > 0, F.abs(F.col("weight") / F.col("last") - 1)))
@@ -78,7 +80,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 30, tole
             break
     else:
         logger.warning("after %d rounds a sum is still off its target by %.1f %%", rounds, 100 * worst)
-    return now
+    return now.drop(*(f"aim_{dim}" for dim in shares))
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
