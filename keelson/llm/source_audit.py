@@ -38,7 +38,7 @@ def count_terms(docs: DataFrame) -> DataFrame:
         for batch in batches:
             lang, source = (batch.column(i).dictionary_encode() for i in (0, 1))
             group = lang.indices.to_numpy().astype(np.uint64) * np.uint64(len(source.dictionary)) + source.indices.to_numpy().astype(np.uint64)
-            for piece in pieces(batch.column(2), 8 << 20):
+            for piece in pieces(batch.column(2), 4 << 20):
                 words = read_words(piece, LETTERS, FOLDED_VALUES)
                 doc = np.repeat(np.arange(piece.first, piece.first + len(piece.bounds) - 1), np.diff(words.of))
                 # First one entry per document and term, then one per source and term.
