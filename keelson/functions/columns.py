@@ -35,7 +35,7 @@ def split_parts(c: str | Column, sep: str, count: int) -> list[Column]:
 
 def parse_number(c: str | Column) -> Column:
     """Text read as a decimal number; anything else (``x12``, ``12d``, ``NaN``, `` 12``, ``''``) is NULL."""
-    decimal = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+    decimal = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
     return F.when(_c(c).rlike(decimal), _c(c).try_cast("double"))
 
 

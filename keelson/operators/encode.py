@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.functions.columns import col, dummy_name
+from keelson.operators.learned import Learned
 
 
 def level_text(df: DataFrame, c: str) -> Column:
@@ -85,10 +86,15 @@ class OneHot(Estimator, _OneHotParams):
         return self._copyValues(OneHotModel(levels))
 
 
-class OneHotModel(Model, _OneHotParams):
+class OneHotModel(Model, _OneHotParams, Learned):
     def __init__(self, levels: Mapping[str, Sequence[str]] | None = None):
         super().__init__()
-        self.levels = {c: list(v) for c, v in (levels or {}).items()}
+        self._setDefault(inputCols=[], dropFirst=False, dropInput=True)
+        self._set(learned={"levels": {c: list(v) for c, v in (levels or {}).items()}})
+
+    @property
+    def levels(self) -> dict[str, list[str]]:
+        return self._learned("levels")
 
     @property
     def output_names(self) -> list[str]:
@@ -149,11 +155,18 @@ class Standardize(Estimator, _ScaleParams):
         return self._copyValues(StandardizeModel(means, sds))
 
 
-class StandardizeModel(Model, _ScaleParams):
+class StandardizeModel(Model, _ScaleParams, Learned):
     def __init__(self, means: Mapping[str, float] | None = None, sds: Mapping[str, float] | None = None):
         super().__init__()
-        self.means = dict(means or {})
-        self.sds = dict(sds or {})
+        self._set(learned={"means": dict(means or {}), "sds": dict(sds or {})})
+
+    @property
+    def means(self) -> dict[str, float]:
+        return self._learned("means")
+
+    @property
+    def sds(self) -> dict[str, float]:
+        return self._learned("sds")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.select(*[

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.functions.columns import col
+from keelson.operators.learned import Learned
 
 
 def fill_where(df: DataFrame, condition: Column, cols: Sequence[str], value: float = 0.0) -> DataFrame:
@@ -136,13 +137,20 @@ class FillStats(Estimator, _FillParams):
         return self._copyValues(model)
 
 
-class FillStatsModel(Model, _FillParams):
+class FillStatsModel(Model, _FillParams, Learned):
     """Fill NULLs with learned statistics; a column without a statistic stays as it is."""
 
     def __init__(self, medians: Mapping[str, float] | None = None, modes: Mapping[str, str] | None = None):
         super().__init__()
-        self.medians = dict(medians or {})
-        self.modes = dict(modes or {})
+        self._set(learned={"medians": dict(medians or {}), "modes": dict(modes or {})})
+
+    @property
+    def medians(self) -> dict[str, float]:
+        return self._learned("medians")
+
+    @property
+    def modes(self) -> dict[str, str]:
+        return self._learned("modes")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         out = []

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.functions.columns import col
+from keelson.operators.running import by_ranges, running_totals
 
 
 def _c(c: str | Column) -> Column:
@@ -90,3 +91,24 @@ def compare_models(df: DataFrame, label: str | Column, predictions: Mapping[str,
                  (F.col(f"a{i}") - F.lit(baseline)).alias("gain"))
         for i, name in enumerate(predictions)
     ])).alias("r")).select("r.*")
+
+
+def ranking_curves(scored: DataFrame, label: str, score: str) -> DataFrame:
+    """``(threshold, tp, fp, tpr, fpr, precision, roc_area, average_precision)`` for each distinct ``score``.
+
+    Rows with a score at or above the threshold count as predicted true. ``roc_area`` is the area under the
+    straight lines through the points so far, ``average_precision`` the sum of each rise in ``tpr`` times its
+    precision; the lowest threshold carries both for the whole table. A rate whose class has no rows is NULL.
+    """
+    points = (scored.where(col(score).isNotNull()).groupBy(col(score).cast("double").alias("threshold"))
+              .agg(F.count_if(col(label)).alias("t"), F.count_if(~col(label)).alias("f")))
+    order = [F.desc("threshold")]
+    ranged = by_ranges(points, order)
+    trues, falses = ranged.agg(F.sum("t"), F.sum("f")).first()
+    trues, falses = F.lit(float(trues or 0)), F.lit(float(falses or 0))
+    counted = running_totals(ranged, order, {"tp": F.col("t"), "fp": F.col("f")})
+    precision = F.col("tp") / (F.col("tp") + F.col("fp"))
+    areas = running_totals(counted, order, {
+        "under": F.col("f") * (F.col("tp") - F.col("t") / 2), "gained": F.col("t") * precision})
+    return areas.select("threshold", "tp", "fp", F.try_divide("tp", trues).alias("tpr"), F.try_divide("fp", falses).alias("fpr"), precision.alias("precision"),
+                        F.try_divide("under", trues * falses).alias("roc_area"), F.try_divide("gained", trues).alias("average_precision"))

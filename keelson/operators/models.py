@@ -1,9 +1,7 @@
-"""Model estimators on MLlib.
+"""Model estimators.
 
-* ``CLogisticRegression`` states the penalty as ``C`` (loss weight against ``|w|^2 / 2``, the
-  intercept unpenalised). MLlib averages the loss over rows, so the equivalent
-  ``regParam = 1 / (C * n)`` depends on the size of the rows being fitted; this estimator counts
-  its input at fit time, which keeps the objective right inside every cross-validation fold.
+* ``fit_logistic`` fits penalised logistic models, any number of them in the same passes over the rows;
+  ``Logistic`` is the estimator for one. The penalty is stated as ``C``, the weight of the summed loss.
 * ``forest`` builds a seeded ``RandomForestClassifier`` from settings stated the usual way
   (minimum split and leaf sizes, features per split as ``sqrt``/``log2``/``all``).
 * ``tree_prefix_accuracy`` scores the first ``t`` trees of one fitted forest for several ``t``
@@ -15,58 +13,125 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
-                                       RandomForestClassificationModel, RandomForestClassifier)
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelson.functions.columns import col
+from keelson.operators.learned import Learned
 
-class CLogisticRegression(Estimator, HasFeaturesCol, HasLabelCol, HasPredictionCol):
-    """L2 logistic regression minimising ``C * sum(log-loss) + |w|^2 / 2``."""
 
+def linear_score(weights: Sequence[float], inputs: Sequence[str]) -> Column:
+    """Intercept plus the weighted sum of ``inputs``; ``weights`` starts with the intercept."""
+    score = F.lit(float(weights[0]))
+    for w, c in zip(weights[1:], inputs):
+        score = score + F.lit(float(w)) * col(c)
+    return score
+
+
+def fit_logistic(rows: DataFrame, inputs: Sequence[str], label: str, settings: Sequence[tuple[float, int | None]],
+                 fold: str | None = None, rounds: int = 50) -> list[list[float]]:
+    """Weights (intercept first) that minimise ``C * sum(log-loss) + |w|^2 / 2``, the intercept free, for each
+    ``(C, left out)`` of ``settings``; rows whose ``fold`` is the one left out take no part.
+
+    All models take their Newton steps together: one pass over ``rows`` sums loss, slope and curvature of every
+    model, so a search costs little more than a single fit, and only those sums reach the driver. A step that
+    raises a model's loss is halved. Keep ``rows`` materialised.
+    """
+    k, m = len(inputs) + 1, len(settings)
+    C = np.array([c for c, _ in settings])
+    left_out = [-1 if f is None else f for _, f in settings]
+    data = rows.select(col(label).cast("double").alias("y"), (col(fold) if fold else F.lit(-2)).cast("int").alias("fold"),
+                       *(col(c).cast("double").alias(f"x{i}") for i, c in enumerate(inputs)))
+
+    def sums(weights, active):
+        def run(batches):
+            total = np.zeros((len(active), 1 + k + k * k))
+            for batch in batches:
+                y, folds, *x = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+                x = np.column_stack([np.ones(len(y)), *x])
+                for i, model in enumerate(active):
+                    z, used = x @ weights[model], folds != left_out[model]
+                    p = 1 / (1 + np.exp(-np.clip(z, -700, 700)))
+                    total[i, 0] += (np.logaddexp(0, z) - y * z)[used].sum()
+                    total[i, 1: k + 1] += ((p - y) * used) @ x
+                    total[i, k + 1:] += (x.T @ (x * (p * (1 - p) * used)[:, None])).ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "value"])
+
+        found = data.mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value")).collect()
+        out = np.zeros(len(active) * (1 + k + k * k))
+        for place, value in found:
+            out[place] = value
+        return out.reshape(len(active), -1)
+
+    free = np.array([0.0] + [1.0] * (k - 1))
+    at, step, best, active = np.zeros((m, k)), np.zeros((m, k)), np.full(m, np.inf), list(range(m))
+    for _ in range(rounds):
+        going = []
+        for i, total in zip(active, sums(at + step, active)):
+            tried = at[i] + step[i]
+            loss = C[i] * total[0] + (tried[1:] ** 2).sum() / 2
+            if loss > best[i] * (1 + 1e-12):
+                step[i] /= 2
+                going.append(i)
+                continue
+            slope = C[i] * total[1: k + 1] + free * tried
+            curve = C[i] * total[k + 1:].reshape(k, k) + np.diag(free + 1e-12)
+            at[i], best[i], step[i] = tried, loss, -np.linalg.solve(curve, slope)
+            if -slope @ step[i] > 1e-13 * max(loss, 1.0):
+                going.append(i)
+        active = going
+        if not active:
+            break
+    return at.tolist()
+
+
+class _LogisticParams(Params):
+    inputCols = Param(Params._dummy(), "inputCols", "feature columns", typeConverter=TypeConverters.toListString)
+    labelCol = Param(Params._dummy(), "labelCol", "label column", typeConverter=TypeConverters.toString)
     C = Param(Params._dummy(), "C", "inverse regularisation strength", typeConverter=TypeConverters.toFloat)
-    maxIter = Param(Params._dummy(), "maxIter", "iteration cap", typeConverter=TypeConverters.toInt)
-    tol = Param(Params._dummy(), "tol", "convergence tolerance", typeConverter=TypeConverters.toFloat)
 
-    @keyword_only
-    def __init__(self, *, C: float = 1.0, maxIter: int = 1000, tol: float = 1e-10,
-                 featuresCol: str = "features", labelCol: str = "label", predictionCol: str = "prediction"):
+
+class LogisticModel(Model, _LogisticParams, Learned):
+    """Adds ``probability`` of the label being true, and ``prediction`` as 0 or 1, with column expressions."""
+
+    def __init__(self, inputs: Sequence[str] = (), weights: Sequence[float] = (0.0,)):
         super().__init__()
-        self._setDefault(C=1.0, maxIter=1000, tol=1e-10, featuresCol="features", labelCol="label",
-                         predictionCol="prediction")
-        self._set(**self._input_kwargs)
+        self._set(learned={"inputs": list(inputs), "weights": list(weights)})
 
-    def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
-        n = dataset.count()
-        lr = LogisticRegression(featuresCol=self.getOrDefault("featuresCol"), labelCol=self.getOrDefault("labelCol"),
-                                predictionCol=self.getOrDefault("predictionCol"),
-                                regParam=1.0 / (self.getOrDefault("C") * max(n, 1)), elasticNetParam=0.0,
-                                standardization=False, fitIntercept=True, family="binomial",
-                                maxIter=self.getOrDefault("maxIter"), tol=self.getOrDefault("tol"))
-        return lr.fit(dataset)
+    @property
+    def intercept(self) -> float:
+        return self._learned("weights")[0]
 
+    @property
+    def coefficients(self) -> dict[str, float]:
+        return dict(zip(self._learned("inputs"), self._learned("weights")[1:]))
 
-def logistic_optimum(data: DataFrame, C: float = 1.0, rounds: int = 8):
-    """The model that minimises ``C * sum(log-loss) + |w|^2 / 2`` over ``features`` and ``label``.
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        score = linear_score(self._learned("weights"), self._learned("inputs"))
+        return dataset.withColumns({"probability": 1 / (1 + F.exp(-score)), "prediction": (score > 0).cast("double")})
 
-    Solved by normal equations, which reach the optimum also where features depend on each other. Their
-    penalty is relative to the sum of ``p (1 - p)``, so the fit is repeated until that sum holds."""
-    spread = max(data.count(), 1) / 4
-    for _ in range(rounds):
-        model = GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features", labelCol="label",
-                                            maxIter=100, tol=1e-9, regParam=1 / (C * spread)).fit(data)
-        p = F.col("prediction")
-        last, spread = spread, model.transform(data).agg(F.sum(p * (1 - p))).first()[0]
-        if abs(spread - last) <= 1e-6 * last:
-            break
-    return model
+
+class Logistic(Estimator, _LogisticParams):
+    """L2 logistic regression minimising ``C * sum(log-loss) + |w|^2 / 2`` over named columns."""
+
+    @keyword_only
+    def __init__(self, *, inputCols: Sequence[str] = (), labelCol: str = "label", C: float = 1.0):
+        super().__init__()
+        self._setDefault(inputCols=[], labelCol="label", C=1.0)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> LogisticModel:
+        inputs = self.getOrDefault("inputCols")
+        weights = fit_logistic(dataset, inputs, self.getOrDefault("labelCol"), [(self.getOrDefault("C"), None)])[0]
+        return self._copyValues(LogisticModel(inputs, weights))
 
 
 def assembler(inputs: Sequence[str], output: str = "features") -> VectorAssembler:

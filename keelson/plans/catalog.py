@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.plans import explore, features, modeling, validation
+from keelson.plans import explore, features, intake, modeling, validation
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -43,6 +43,8 @@ JOBS: dict[str, Job] = {
     "one_hot_shared": explore.one_hot_shared,
     "one_hot_ignore_unknown": explore.one_hot_ignore_unknown,
     "csv_sink": explore.csv_sink,
+    "manifest_drift": explore.manifest_drift,
+    "quarantine_manifest": intake.quarantine_manifest,
     "feature_build": features.feature_build,
     "export_gate": features.export_gate,
     "fit_fill_stats": features.fit_fill_stats,
@@ -70,6 +72,8 @@ JOBS: dict[str, Job] = {
     "stratified_folds": modeling.stratified_folds,
     "random_forest": modeling.random_forest,
     "holdout_forest_metrics": modeling.holdout_forest_metrics,
+    "holdout_curves": modeling.holdout_curves,
+    "saved_model_scoring": modeling.saved_model_scoring,
     "feature_importance": modeling.feature_importance,
     "batch_predict": modeling.batch_predict,
     "baseline_forest_run": modeling.baseline_forest_run,

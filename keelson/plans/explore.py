@@ -221,9 +221,9 @@ def one_hot_ignore_unknown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_answer_sheet(df: DataFrame, path: str) -> DataFrame:
-    """Write ``(PassengerId, Transported)`` as a headed CSV answer sheet (True/False) to the
-    new folder ``path`` and read the files back as text."""
-    write_csv(df.select(KEY, LABEL), path)
+    """Write ``(PassengerId, Transported)`` as a headed CSV answer sheet (True/False) to the folder ``path``,
+    in place of an earlier one, and read the files back as text."""
+    write_csv(df.select(KEY, LABEL), path, replace=True)
     spark = df.sparkSession
     return spark.read.schema(f"{KEY} string, {LABEL} string").option("header", "true").csv(path)
 
@@ -232,3 +232,10 @@ def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The answer-sheet template written as headed CSV and read back as text."""
     template = read_table(spark, tables_dir, "submission_template")
     return write_answer_sheet(template, fresh_dir(spark, "answer-sheet"))
+
+
+def manifest_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each raw model feature of the unlabelled manifest lies from the training manifest."""
+    categories = [c for c in recipe.RAW_FEATURES if c not in ["Age", *AMOUNTS]]
+    shift = profile.distribution_shift(_train(spark, tables_dir), _test(spark, tables_dir), categories, ["Age", *AMOUNTS])
+    return shift.withColumnsRenamed({"old_nulls": "train_nulls", "new_nulls": "test_nulls"})

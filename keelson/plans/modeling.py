@@ -7,16 +7,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.functions.columns import col
+from keelson.functions.columns import col, last_token
 from keelson.operators import metrics, profile, relational, selection
-from keelson.operators.encode import Standardize, interactions
-from keelson.operators.models import CLogisticRegression, assembler, forest, forest_pipeline, logistic_optimum
+from keelson.operators.encode import Standardize, interactions, learn_levels
+from keelson.operators.impute import FillStats
+from keelson.operators.models import Logistic, assembler, fit_logistic, forest, forest_pipeline, linear_score
 from keelson.plans import recipe
 from keelson.plans.features import (BASELINE_NUMERIC, INTERACTION_FEATURES, LINEAR_FEATURES,
                                     baseline_pipeline_stages, feature_tables, linear_frame, materialize)
@@ -47,7 +47,7 @@ class ForestRun:
     model: PipelineModel
     inputs: list[str]
     parts: DataFrame
-    scored: DataFrame  # one row per distinct labelled id: part, label, prediction
+    scored: DataFrame  # one row per distinct labelled id: part, label, prediction, probability
 
 
 def _with_label(df: DataFrame) -> DataFrame:
@@ -70,13 +70,14 @@ def fit_baseline_forest(train: DataFrame) -> ForestRun:
     model = PipelineModel(stages=[fill_model, enc_model] + tail.stages)
     distinct = rows.dropDuplicates([KEY])
     scored = (model.transform(distinct)
-              .select(KEY, "part", LABEL, (F.col("prediction") == 1.0).alias("prediction")))
+              .select(KEY, "part", LABEL, (F.col("prediction") == 1.0).alias("prediction"),
+                      vector_to_array("probability")[1].alias("probability")))
     return ForestRun(model, inputs, parts, scored)
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and holdout passengers with their label and the baseline forest's prediction."""
-    return fit_baseline_forest(read_table(spark, tables_dir, "manifest_train")).scored
+    return fit_baseline_forest(read_table(spark, tables_dir, "manifest_train")).scored.drop("probability")
 
 
 def holdout_forest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,6 +86,12 @@ def holdout_forest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.accuracy(run.scored, LABEL, "prediction", by=["part"]).select("part", "rows", "accuracy")
 
 
+def holdout_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranking curves of the baseline forest on the holdout passengers, with the areas under them."""
+    run = fit_baseline_forest(read_table(spark, tables_dir, "manifest_train"))
+    return metrics.ranking_curves(run.scored.where(col("part") == "holdout"), LABEL, "probability")
+
+
 def importances(spark: SparkSession, run: ForestRun, k: int = 15) -> DataFrame:
     """The forest's ``k`` largest impurity importances with feature names."""
     values = run.model.stages[-1].featureImportances.toArray().tolist()
@@ -145,13 +152,12 @@ def baseline_forest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _coefficients(spark: SparkSession, model, names: list[str]) -> DataFrame:
     values = [("intercept", float(model.intercept))]
-    values += [(n, float(v)) for n, v in zip(names, model.coefficients.toArray().tolist())]
+    values += [(n, model.coefficients[n]) for n in names]
     return spark.createDataFrame(values, "term string, coefficient double")
 
 
 def _fit_logistic(rows: DataFrame, names: list[str], C: float = 1.0):
-    data = assembler(names).transform(_with_label(rows))
-    return CLogisticRegression(C=C).fit(data)
+    return Logistic(inputCols=names, labelCol=LABEL, C=C).fit(rows)
 
 
 def _scaled_linear(train: DataFrame) -> DataFrame:
@@ -169,23 +175,22 @@ def logistic_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the C = 1 logistic model on the 21 scaled features and products."""
     rows = materialize(interactions(_scaled_linear(read_table(spark, tables_dir, "manifest_train")),
                                     LINEAR_FEATURES))
-    return _coefficients(spark, logistic_optimum(assembler(INTERACTION_FEATURES).transform(_with_label(rows))), INTERACTION_FEATURES)
+    return _coefficients(spark, _fit_logistic(rows, INTERACTION_FEATURES), INTERACTION_FEATURES)
 
 
-def search_c(rows: DataFrame, names: list[str], folds: DataFrame, grid=C_GRID, parallelism: int = 2) -> DataFrame:
+def search_c(rows: DataFrame, names: list[str], folds: DataFrame, grid=C_GRID, k: int = 5) -> DataFrame:
     """Mean fold accuracy of the logistic model for each C; ``best`` marks the highest, ties
-    to the first listed."""
-    data = materialize(assembler(names).transform(_with_label(rows)).join(folds.select(KEY, "fold"), KEY))
-    est = CLogisticRegression()
-    maps = ParamGridBuilder().addGrid(est.C, list(grid)).build()
-    cv = CrossValidator(estimator=est, estimatorParamMaps=maps, foldCol="fold", numFolds=5,
-                        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-                        parallelism=parallelism, seed=SEED)
-    scores = cv.fit(data).avgMetrics
+    to the first listed. All models are fitted together, and one pass scores them on their folds."""
+    data = materialize(rows.select(KEY, LABEL, *names).join(folds.select(KEY, "fold"), KEY))
+    settings = [(c, f) for c in grid for f in range(k)]
+    models = fit_logistic(data, names, LABEL, settings, fold="fold")
+    hits = [F.avg(F.when(F.col("fold") == f, ((linear_score(w, names) > 0) == col(LABEL)).cast("double"))).alias(f"h{i}")
+            for i, ((_, f), w) in enumerate(zip(settings, models))]
+    found = [h or 0.0 for h in data.agg(*hits).first()]
+    scores = [sum(found[i * k: i * k + k]) / k for i in range(len(grid))]
     best = max(range(len(grid)), key=lambda i: (scores[i], -i))
-    spark = rows.sparkSession
-    return spark.createDataFrame([(float(c), float(s), i == best) for i, (c, s) in enumerate(zip(grid, scores))],
-                                 "c double, mean_accuracy double, best boolean")
+    return rows.sparkSession.createDataFrame([(float(c), float(s), i == best) for i, (c, s) in enumerate(zip(grid, scores))],
+                                             "c double, mean_accuracy double, best boolean")
 
 
 def tune_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,8 +215,7 @@ def logistic_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = []
     for name, names in (("plain", LINEAR_FEATURES), ("interactions", INTERACTION_FEATURES)):
         model = _fit_logistic(fit_scaled, names)
-        pred = model.transform(assembler(names).transform(_with_label(hold_ids)))
-        acc = metrics.accuracy(pred, "label", "prediction").first()["accuracy"]
+        acc = metrics.accuracy(model.transform(hold_ids), LABEL, F.col("prediction") == 1).first()["accuracy"]
         out.append((name, 1.0, float(acc), float(acc) - EARLIER_ACCURACY))
     folds = selection.stratified_folds(fit_scaled, KEY, LABEL, 5, SEED)
     search = search_c(fit_scaled, INTERACTION_FEATURES, folds).where("best").first()
@@ -219,6 +223,42 @@ def logistic_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "model string, c double, accuracy double, gain double")
 
 
+# --- saved models ----------------------------------------------------------------------------
+
+def linear_pipeline(train: DataFrame) -> PipelineModel:
+    """The C = 1 logistic model on the six linear features as a pipeline over raw manifest rows. The median
+    age, the scaling and the cabin sides that have a column of their own all come from ``train``."""
+    rows = materialize(linear_frame(train))
+    scaler = Standardize(inputCols=LINEAR_FEATURES).fit(rows)
+    model = _fit_logistic(materialize(scaler.transform(rows)), LINEAR_FEATURES)
+    sides = learn_levels(train.select(last_token("Cabin").alias("side")), ["side"])["side"][1:]
+    spent = " + ".join(f"coalesce({a}, 0)" for a in AMOUNTS)
+    dummies = ", ".join(f"int({f'side = {side!r}' if side in sides else 'false'}) CabinSide_{side}" for side in ("S", "Unknown"))
+    features = SQLTransformer(statement=f"""
+        SELECT {KEY}, Age, int(coalesce(CryoSleep, false)) CryoSleep, int(coalesce(Age <= 5, false)) IsToddler, {spent} TotalSpend, {dummies}
+        FROM (SELECT *, coalesce(substring_index(Cabin, '/', -1), 'Unknown') side FROM __THIS__)""")
+    return PipelineModel(stages=[FillStats(medianCols=["Age"]).fit(train), features, scaler, model])
+
+
+def saved_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both models fitted, saved with their preparation, loaded again, and applied to the unlabelled manifest:
+    the probabilities before and after. The loaded forest's answers are written as a CSV answer sheet."""
+    out = fresh_dir(spark, "models")
+    train, test = read_manifests(spark, tables_dir)
+    fitted = {"forest": fit_baseline_forest(train).model, "logistic": linear_pipeline(train)}
+    passengers = materialize(test.dropDuplicates([KEY]))
+    scores = passengers.select(KEY)
+    for name, model in fitted.items():
+        model.save(f"{out}/{name}")
+        for state, m in (("fitted", model), ("loaded", PipelineModel.load(f"{out}/{name}"))):
+            p = F.col("probability") if name == "logistic" else vector_to_array("probability")[1]
+            scores = scores.join(m.transform(passengers).select(KEY, p.alias(f"{name}_{state}")), KEY)
+    scores = materialize(scores)
+    answers = scores.select(KEY, (F.col("forest_loaded") > 0.5).alias(LABEL))
+    write_csv(answers, f"{out}/answers", replace=True)
+    return scores
+
+
 # --- forest search ---------------------------------------------------------------------------
 
 FOREST_GRID = {
