@@ -6,7 +6,7 @@ n-grams for their sizes are links. Three things keep the product small without l
 
 * **Size bounds.** Two sets with Jaccard similarity ``t`` share at least ``t`` times the larger
   size. So in one common order of the columns they share at least ``e`` of the first
-  ``n - ceil(t n) + e`` columns of each row, for any ``e``; here ``e`` is a twentieth of the smaller
+  ``n - ceil(t n) + e`` columns of each row, for any ``e``; here ``e`` is a fortieth of the smaller
   size. The product runs over those columns only, and pairs of too different sizes or too small
   counts are dropped, as are those that cannot reach the bound with what their sets have left. What
   survives gets its exact overlap from the full texts.
@@ -32,7 +32,7 @@ from keelson.llm.words import distinct, ngrams_by_text, pieces, read_words, FOLD
 
 SKETCH_BITS = 18
 SKETCH_BLOCKS = 64
-SPARE = 20  # a larger part of each row, 1 / SPARE more, in return for as many shared columns per pair
+SPARE = 40  # a larger part of each row, 1 / SPARE more, in return for as many shared columns per pair
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -194,9 +194,9 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                           F.col("component").alias("component_y"))
     # After their last shared column the two sets have this many more in common at most.
     reach = f"{100 + percent}L * (overlap + least(n - at, m - at_y) - 1) >= {percent}L * (n + m)"
-    # At any shared column: what both sets can share before it, and from it on.
-    even = f"{100 + percent}L * (least(at, at_y) + least(n - at, m - at_y)) >= {percent}L * (n + m)"
-    rest = cut(placed.join(other, "gram").where("id < y and component <> component_y").where(near).where(even)
+    # The first shared columns of a pair come before most of what it shares, so they stand early in both rows.
+    early = f"{100 + percent}L * (least(n, m) div {SPARE} + least(n - at, m - at_y)) >= {percent}L * (n + m)"
+    rest = cut(placed.join(other, "gram").where("id < y and component <> component_y").where(near).where(early)
                .groupBy(F.col("id").alias("x"), "y", "n", "m")
                .agg(F.count("*").alias("overlap"), F.max("at").alias("at"), F.max("at_y").alias("at_y"))
                .where(enough).where(reach)

@@ -52,6 +52,9 @@ def made_up_corpus(seed, families=12, members=14):
             words = list(words)
             for _ in range(rng.choice([0, 1, 2])):
                 words[rng.randrange(len(words))] = rng.choice(vocabulary)
+    # Texts that share a long passage without being near copies.
+    passage = [rng.choice(vocabulary) for _ in range(60)]
+    texts += [" ".join([rng.choice(vocabulary) for _ in range(rng.choice([14, 20]))] + passage) for _ in range(30)]
     texts += [None, "", " \n\t", "one", "ONE", "a b c d", "a b c d ", "É é", "é é"] + [" ".join(boilerplate)] * 3
     rng.shuffle(texts)
     return list(enumerate(texts))
