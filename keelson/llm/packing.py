@@ -76,6 +76,8 @@ class CachedTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # No part holds an added token, so one of them can stand between parts that are tokenized in one go.
+        self.between = next(((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special), None)
         self.max_parts = max_parts
         self._clear()
 
@@ -87,6 +89,17 @@ class CachedTokenizer:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts in a row, and how many each has."""
+        if self.between is None:
+            ids = self._encode(parts)
+            return np.array([i for x in ids for i in x], dtype=np.uint32), np.array([len(x) for x in ids], dtype=np.int64)
+        mark, text = self.between
+        lines = [text.join([*parts[i: i + 1024], ""]) for i in range(0, len(parts), 1024)]
+        ids = np.concatenate([np.array(x, dtype=np.uint32) for x in self._encode(lines)])
+        ends = np.flatnonzero(ids == mark)
+        return ids[ids != mark], np.diff(ends, prepend=-1) - 1
+
     def _places(self, piece: Piece, parts: Words) -> np.ndarray:
         """The place of each part, after learning those that are new."""
         at = self.table.find(parts.hash)
@@ -94,10 +107,10 @@ class CachedTokenizer:
         if len(new):
             hashes, first = np.unique(parts.hash[new], return_index=True)
             first, raw = new[first], piece.data.tobytes()
-            ids = self._encode([raw[a:b].decode() for a, b in zip(parts.start[first].tolist(), parts.end[first].tolist())])
+            ids, sizes = self._encode_parts([raw[a:b].decode() for a, b in zip(parts.start[first].tolist(), parts.end[first].tolist())])
             self.table.add(hashes, np.arange(len(hashes)) + len(self.bounds) - 1)
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in ids])])
-            self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], dtype=np.uint32)])
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate([self.ids, ids])
             at[new] = self.table.find(parts.hash[new])
         return at
 
