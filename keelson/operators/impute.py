@@ -8,8 +8,8 @@ Statistics are computed from one scan. Each row is expanded into ``(column, valu
 and counted per distinct value with a map-side-combining aggregation, so the shuffled data is
 bounded by the number of distinct values per column, not by rows:
 
-* an exact median reads the running count over a column's sorted distinct values (one window
-  per column, which spills to disk rather than holding values in memory);
+* an exact median reads the running count over a column's sorted distinct values, which are dealt out by
+  ranges, so that a column of continuous values is no task's alone;
 * an approximate median uses ``percentile_approx`` sketches, for columns with very many
   distinct values;
 * a mode is the most frequent value, ties to the smallest.
@@ -22,12 +22,13 @@ from collections.abc import Mapping, Sequence
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.functions.columns import col
 from keelson.operators.learned import Learned
+from keelson.operators.running import by_ranges, running_totals
 
 
 def fill_where(df: DataFrame, condition: Column, cols: Sequence[str], value: float = 0.0) -> DataFrame:
@@ -70,12 +71,7 @@ def fill_statistics(df: DataFrame, median_cols: Sequence[str], mode_cols: Sequen
     when given) and the mode of each ``mode_cols`` column as text (kind 'mode', ties to the
     smallest text). A column with no present value has no row."""
     entries = _entries(df, median_cols, mode_cols)
-    counted = entries.groupBy("column", "kind", "number", "level").agg(F.count(F.lit(1)).alias("n"))
-
-    modes = (counted.where(F.col("kind") == "mode")
-             .groupBy("column", "kind")
-             .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("level").alias("level"))).alias("best"))
-             .select("column", "kind", F.lit(None).cast("double").alias("number"), F.col("best.level").alias("level")))
+    counted = (entries.where(F.col("kind") == "mode") if approx_accuracy else entries).groupBy("column", "kind", "number", "level").agg(F.count(F.lit(1)).alias("n"))
 
     if approx_accuracy:
         medians = (entries.where(F.col("kind") == "median")
@@ -83,12 +79,12 @@ def fill_statistics(df: DataFrame, median_cols: Sequence[str], mode_cols: Sequen
                    .agg(F.percentile_approx("number", 0.5, approx_accuracy).alias("number"))
                    .select("column", "kind", "number", F.lit(None).cast("string").alias("level")))
     else:
-        by_col = Window.partitionBy("column")
-        running = by_col.orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = (counted.where(F.col("kind") == "median")
-                  .select("column", "kind", "number",
-                          F.sum("n").over(running).alias("upto"),
-                          F.sum("n").over(by_col).alias("total")))
+        # The counts are dealt out by ranges of column and value, so no task holds all values of a column.
+        order = [F.asc("column"), F.asc("number"), F.asc("level")]
+        counted = by_ranges(counted, order)
+        numbers = counted.where(F.col("kind") == "median")
+        totals = numbers.groupBy("column").agg(F.sum("n").alias("total"))
+        ranked = running_totals(numbers, order, {"upto": F.col("n")}, by=["column"]).join(totals, "column")
         # Ranks counted from 1: the lower and upper middle of ``total`` values.
         lo = F.floor((F.col("total") + 1) / 2)
         hi = F.floor(F.col("total") / 2) + 1
@@ -97,6 +93,10 @@ def fill_statistics(df: DataFrame, median_cols: Sequence[str], mode_cols: Sequen
                         F.min(F.when(F.col("upto") >= hi, F.col("number"))).alias("hi"))
                    .select("column", "kind", ((F.col("lo") + F.col("hi")) / 2).alias("number"),
                            F.lit(None).cast("string").alias("level")))
+    modes = (counted.where(F.col("kind") == "mode")
+             .groupBy("column", "kind")
+             .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("level").alias("level"))).alias("best"))
+             .select("column", "kind", F.lit(None).cast("double").alias("number"), F.col("best.level").alias("level")))
     return medians.unionByName(modes)
 
 

@@ -19,10 +19,13 @@ RANGE = "__range"
 
 
 def by_ranges(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """``df`` written in ranges of ``order``, with the number of each row's range."""
-    folder = fresh_dir(df.sparkSession, "ranges")
-    df.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()).write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    """``df`` written in ranges of ``order``, with the number of each row's range. It is written as it comes
+    first: finding the ranges reads every row once more, and should not compute it again."""
+    spark, folder = df.sparkSession, fresh_dir(df.sparkSession, "ranges")
+    df.write.parquet(f"{folder}/rows")
+    rows = spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()).write.parquet(f"{folder}/ranges")
+    return spark.read.parquet(f"{folder}/ranges")
 
 
 def running_totals(ranged: DataFrame, order: Sequence[Column], totals: dict[str, Column], by: Sequence[str] = ()) -> DataFrame:

@@ -8,9 +8,10 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from keelson.operators.encode import OneHot, Standardize
-from keelson.operators.impute import FillStats
+from keelson.operators.impute import FillStats, fill_statistics
 from keelson.operators.metrics import ranking_curves
 from keelson.operators.models import Logistic, fit_logistic
 from keelson.plans import modeling
@@ -97,3 +98,11 @@ def test_search_beats_the_majority(spark, small_dir):
     best = [r.mean_accuracy for r in rows if r.best]
     assert [r.c for r in rows] == modeling.C_GRID and len(best) == 1 and best[0] == max(r.mean_accuracy for r in rows)
     assert best[0] >= max(np.mean(labels), 1 - np.mean(labels)) + 0.1
+
+
+def test_exact_median_of_continuous_values(spark):
+    rows = spark.range(4001).select(F.rand(1).alias("a"), F.when(F.col("id") % 3 > 0, F.randn(2)).alias("b"), F.lit(None).cast("double").alias("c"))
+    rows = spark.createDataFrame(rows.collect(), rows.schema).repartition(5)
+    want = rows.agg(F.median("a"), F.median("b")).first()
+    got = {r["column"]: r["number"] for r in fill_statistics(rows, ["a", "b", "c"], []).collect()}
+    assert got == {"a": want[0], "b": want[1]}
