@@ -200,13 +200,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     equal = cut(places.groupBy("line_id").agg(F.min(place).alias("head"), F.max(place).alias("last")).where("head <> last").select("line_id", "head"))
     repeated = (places.join(small(equal), "line_id", "left").join(small(near.withColumn("near", F.lit(True))), "line_id", "left")
                 .where(F.col("near") | (F.col("head") != place))
-                .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone")))
-    lines = F.split(F.col(text_col).cast("string"), "\n")
-    kept = F.filter(lines, lambda line, i: (F.char_length(line) < min_chars) | ~F.array_contains("_gone", i))
-    joined = docs.join(cut(repeated), F.col(id_col).eqNullSafe(F.col("_id")), "left")
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return (joined.withColumn(text_col, text).where(F.col("_gone").isNull() | F.col(text_col).rlike(FILLED))
-            .select(*docs.columns))
+                .groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line_no").alias("gone")))
+    # Each document travels as one struct, so that its columns may have any names.
+    doc, gone = F.col("doc"), F.col("gone")
+    lines = F.split(doc[text_col].cast("string"), "\n")
+    kept = F.array_join(F.filter(lines, lambda line, i: (F.char_length(line) < min_chars) | ~F.array_contains(gone, i)), "\n")
+    joined = docs.select(F.struct("*").alias("doc")).join(cut(repeated), doc[id_col].eqNullSafe(F.col("of")), "left")
+    return (joined.where(gone.isNull() | kept.rlike(FILLED))
+            .select(doc.withField(text_col, F.when(gone.isNull(), doc[text_col]).otherwise(kept)).alias("doc")).select("doc.*"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

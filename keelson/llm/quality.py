@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm.scratch import cut, text_table
+from keelson.llm.scratch import cut, small, text_table
 from keelson.llm.words import Piece, ngrams_by_text, pieces, read_words
 
 # Common words of English, French, German and Spanish.
@@ -37,7 +37,6 @@ _classes[128:192], _classes[192:] = INNER, WIDE
 CLASSES = INNER  # continuation bytes are no characters of their own
 
 WINDOW = 8
-MAX_LANGUAGES = 256
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
@@ -90,16 +89,14 @@ def _measure(piece: Piece, hashes: np.ndarray, bins: np.ndarray) -> tuple[np.nda
 
 
 def _js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (base 2, from 0 to 1) of each row of counts ``p`` from each row ``q``."""
+    """Jensen-Shannon distance (base 2, from 0 to 1) of each row of counts ``p`` from the same row of ``q``, or
+    from its only one."""
     p = p / np.maximum(p.sum(axis=1, keepdims=True), 1)
     q = q / np.maximum(q.sum(axis=1, keepdims=True), 1)
-    out = np.empty((len(p), len(q)))
-    for j, other in enumerate(q):
-        middle = (p + other) / 2
-        with np.errstate(divide="ignore", invalid="ignore"):
-            parts = np.where(p > 0, p * np.log2(p / middle), 0) + np.where(other > 0, other * np.log2(other / middle), 0)
-        out[:, j] = np.sqrt(np.clip(parts.sum(axis=1) / 2, 0, 1))
-    return out
+    middle = (p + q) / 2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        parts = np.where(p > 0, p * np.log2(p / middle), 0) + np.where(q > 0, q * np.log2(q / middle), 0)
+    return np.sqrt(np.clip(parts.sum(axis=1) / 2, 0, 1))
 
 
 def measure_texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
@@ -122,33 +119,41 @@ def measure_texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) ->
 
 
 def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                min_words: int = 80, max_char_distance: float = 0.25, max_word_distance: float = 0.28) -> DataFrame:
+                min_words: int = 80, max_char_distance: float = 0.25, max_word_distance: float = 0.28,
+                shared_languages: int = 256) -> DataFrame:
     """``(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
     char_distance, word_distance)`` for every row of ``docs``.
 
     A text fails the base rules with under 20 words, or with over 30 % of its words in repeated runs
     of eight. Of the others, texts of at least ``min_words`` words are kept if both distances to the
     nearest language are within bounds; shorter ones are kept. Null and empty texts have no words and
-    fail. A null language only keeps a text out of the references. Repeated rows each give a row.
+    fail. References are learned from the texts of each ``lang`` that pass the base rules; texts are held against
+    those of the ``shared_languages`` widest languages and of their own. A null language only keeps a text out of the references. Repeated rows each give a row.
     With no reference at all (no text passes the base rules) distances are 0.
     """
     measured = cut(measure_texts(docs, id_col, text_col, lang_col)
                    .withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")))
     width = CLASSES + len(VOCABULARY) + 1
     bins = F.concat("chars", F.transform("common", lambda x: x.cast("long")))
-    # The widest languages only, by documents: texts of any other are held against these.
-    references = (measured.where("not base_failed and lang is not null").withColumn("bins", bins).groupBy("lang")
-                  .agg(F.count("*").alias("texts"), *(F.sum(F.col("bins")[i]).alias(f"b{i}") for i in range(width)))
-                  .orderBy(F.desc("texts"), "lang").limit(MAX_LANGUAGES).collect())
-    table = np.array([r[2:] for r in references], dtype=float).reshape(-1, width)
+    references = cut(measured.where("not base_failed and lang is not null").withColumn("bins", bins).groupBy("lang")
+                     .agg(F.count("*").alias("texts"), F.array(*(F.sum(F.col("bins")[i]) for i in range(width))).alias("own")))
+    # Every text is held against the widest languages, and a text of another language against its own as well.
+    widest = references.orderBy(F.desc("texts"), "lang").limit(shared_languages).collect()
+    table = np.array([r.own for r in widest], dtype=float).reshape(-1, width)
+    others = references.join(F.broadcast(references.sparkSession.createDataFrame([(r.lang,) for r in widest], "lang string")), "lang", "left_anti")
+    others = cut(others.select("lang", "own"))
 
     def compare(batches):
         for batch in batches:
             n = batch.num_rows
-            near = []
-            for name, part in (("chars", table[:, :CLASSES]), ("common", table[:, CLASSES:])):
-                counts = np.stack(batch.column(name).to_numpy(zero_copy_only=False)).astype(float) if n else np.zeros((0, part.shape[1]))
-                near.append(_js_distance(counts, part) if len(part) else np.zeros((n, 1)))
+            if not n:
+                continue
+            chars, common = (np.stack(batch.column(c).to_numpy(zero_copy_only=False)).astype(float) for c in ("chars", "common"))
+            rows = [table[i: i + 1] for i in range(len(table))]
+            if "own" in batch.schema.names:
+                rows.append(np.stack(batch.column("own").to_numpy(zero_copy_only=False)).astype(float))
+            near = [np.stack([_js_distance(counts, r[:, part]) for r in rows] or [np.zeros(n)], axis=1)
+                    for counts, part in ((chars, slice(CLASSES)), (common, slice(CLASSES, None)))]
             # One language for both: the nearest by the sum.
             best = (near[0] + near[1]).argmin(axis=1)
             found = [x[np.arange(n), best] for x in near]
@@ -157,7 +162,13 @@ def judge_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     out = ["doc_id", *(m.split()[0] for m in MEASURES.split(", ")), "base_failed"]
     good = f"char_distance <= {max_char_distance} and word_distance <= {max_word_distance}"
-    return (measured.mapInArrow(compare, f"doc_id long, {MEASURES}, base_failed boolean, char_distance double, word_distance double")
+    schema = f"doc_id long, {MEASURES}, base_failed boolean, char_distance double, word_distance double"
+    if others.isEmpty():
+        compared = measured.mapInArrow(compare, schema)
+    else:
+        compared = (measured.join(small(others.select("lang"), 100_000), "lang", "left_anti").mapInArrow(compare, schema)
+                    .union(measured.join(small(others, 10_000), "lang").mapInArrow(compare, schema)))
+    return (compared
             .select(*out, F.expr(f"not base_failed and (n_words < {min_words} or ({good}))").alias("kept"),
                     "char_distance", "word_distance"))
 

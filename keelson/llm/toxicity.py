@@ -42,20 +42,30 @@ def _terms(text: pa.Array):
 
 
 def fit_factors(rows: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int = 5, min_steps: int = 600,
-                batch: int = 128, rate: float = 0.1, decay: float = 0.02, min_share: float = 0.002,
+                batch: int = 128, rate: float = 0.1, decay: float = 0.02, min_texts: int = 3,
                 min_errors: float = 3.0) -> FactorModel:
-    """Fit by AdaGrad on the logistic loss. ``rows`` holds the distinct term bins of each text. Bins in
-    under ``min_share`` of the texts, or whose toxic share is within ``min_errors`` standard errors of
-    the mean, are left out. Few texts are gone over more often, up to
-    ``min_steps`` steps in all."""
+    """Fit by AdaGrad on the logistic loss. ``rows`` holds the distinct term bins of each text.
+
+    A bin is learned from if at least ``min_texts`` texts have it and chance does not explain its toxic share:
+    it is ``min_errors`` standard errors or more off the mean, over all texts or over those that have a bin
+    that is telling by itself. So a word counts that says something only next to another. Few texts are gone
+    over more often, up to ``min_steps`` steps in all."""
     column = np.full(1 << TERM_BITS, -1, dtype=np.int32)
     bins = np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
-    seen = np.bincount(bins, minlength=len(column))
-    toxic = np.bincount(bins, np.repeat(labels, [len(r) for r in rows]), minlength=len(column))
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-    # How many standard errors a bin's toxic texts are off their expected number.
-    off = np.abs(toxic - seen * share) / np.sqrt(np.maximum(seen, 1) * share * (1 - share))
-    known = np.flatnonzero((seen >= max(3, min_share * len(rows))) & (off >= min_errors))
+    of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+
+    def telling(texts: np.ndarray) -> np.ndarray:
+        """Bins whose number of toxic texts among ``texts`` is far from the expected one, either way."""
+        among = texts[of]
+        mean = (labels[texts].sum() + 0.5) / (texts.sum() + 1)
+        seen = np.bincount(bins[among], minlength=len(column))
+        toxic = np.bincount(bins[among], labels[of[among]], minlength=len(column))
+        return (seen >= min_texts) & (np.abs(toxic - seen * mean) >= min_errors * np.sqrt(seen * mean * (1 - mean)))
+
+    alone = telling(np.ones(len(rows), dtype=bool))
+    beside = np.bincount(of, alone[bins], minlength=len(rows)) > 0
+    known = np.flatnonzero(alone | telling(beside))
     column[known] = np.arange(len(known))
     bias = float(np.log(share / (1 - share)))
     rng = np.random.default_rng(7)

@@ -83,8 +83,9 @@ def test_repeated_lines_go_and_columns_stay(spark):
     line = "this made-up line stands in two documents"
     rows = [(1, line + "\nown words of the first, long enough", "en"), (2, "ok\n" + line + "!", "en"), (3, line, "de"), (4, None, None), (None, "", "fr")]
     df = spark.createDataFrame(rows, "doc_id long, text string, line string")
-    got = {r.doc_id: (r.text, r.line) for r in drop_repeated_lines(df).collect()}
-    assert got == {1: (rows[0][1], "en"), 2: ("ok", "en"), 4: (None, None), None: ("", "fr")}
+    for name in ("line", "_id", "_gone", "doc", "of", "gone"):  # columns may have any names
+        got = {r.doc_id: (r.text, r[name]) for r in drop_repeated_lines(df.withColumnRenamed("line", name)).collect()}
+        assert got == {1: (rows[0][1], "en"), 2: ("ok", "en"), 4: (None, None), None: ("", "fr")}
     assert drop_repeated_lines(df.limit(0)).count() == 0
 
 

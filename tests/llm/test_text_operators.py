@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import os
+import random
 import re
 import zlib
+from collections import Counter, defaultdict
 
 import pytest
 
 from keelson.llm.licenses import scan_licenses
 from keelson.llm.mixing import mix_documents
 from keelson.llm.packing import binary_lengths, pack_documents
-from keelson.llm.quality import document_quality, judge_texts
+from keelson.llm.quality import COMMON_WORDS, VOCABULARY, document_quality, judge_texts
 from keelson.llm.toxicity import fit_toxicity, score_toxicity
 
 ODD = [(1, None, None, None), (2, "", "en", "s"), (None, "a b", "en", "s"), (4, " \n\t", "xx", "s"), (5, "é, don't <|endoftext|> 12!\x00x", "fr", "t"),
@@ -52,6 +55,52 @@ def test_quality_measures(spark, odd, small_dir):
     assert judge_texts(odd.limit(0)).count() == 0
 
 
+def plain_histograms(text):
+    kinds = [r"[\x20\x09-\x0D]", r"[a-z]", r"[A-Z]", r"[0-9]", r"[#*$%&|<>]", r"[!-~]", r"[\x00-\x7F]", r"."]
+    chars = Counter(next(i for i, k in enumerate(kinds) if re.match(k, c)) for c in text)
+    words = Counter(next((w for w in (x, x[0].lower() + x[1:]) if w in VOCABULARY), "") for x in text.split())
+    return chars, words
+
+
+def plain_distance(a, b):
+    p, q = ({k: v / sum(c.values()) for k, v in c.items()} for c in (a, b))
+    middle = {k: (p.get(k, 0) + q.get(k, 0)) / 2 for k in {*p, *q}}
+    return math.sqrt(max(0, sum(v * math.log2(v / middle[k]) for d in (p, q) for k, v in d.items()) / 2))
+
+
+def test_distances_from_each_language(spark):
+    # Made-up texts; each of three languages has its own common words and letters.
+    draw, rows = random.Random(2), []
+    for lang, letters, n in (("en", "aeiost", 9), ("fr", "AEIOST", 5), ("de", "123456", 4)):
+        common = COMMON_WORDS[lang].split()
+        rows += [(len(rows) + i, " ".join(draw.choice(common) if draw.random() < 0.5 else "".join(draw.choices(letters, k=5)) for _ in range(100)), lang)
+                 for i in range(n)]
+    docs = spark.createDataFrame([*rows, (90, None, "de"), (91, rows[0][1], None), (92, "alone", "xx")], "doc_id long, text string, lang string")
+    sums = defaultdict(lambda: (Counter(), Counter()))
+    for _, text, lang in rows:
+        for total, part in zip(sums[lang], plain_histograms(text)):
+            total.update(part)
+    for shared in (256, 1):  # with 1, French and German texts are held against English and their own language
+        got = {r.doc_id: r for r in judge_texts(docs, shared_languages=shared).collect()}
+        assert len(got) == len(rows) + 3
+        for i, text, lang in rows:
+            want = [plain_distance(a, b) for a, b in zip(plain_histograms(text), sums[lang])]
+            assert [got[i].char_distance, got[i].word_distance] == pytest.approx(want, abs=1e-6)
+            assert got[i].kept == (want[0] <= 0.25 and want[1] <= 0.28)
+
+
+def test_toxicity_learns_rare_words_and_common_neighbours(spark):
+    # Made-up words: "zorg" is toxic and rare; "grim" is only toxic next to "folk", which half of all texts have.
+    plain = [f"calm text {i % 11} about {i % 7}" + " folk" * (i % 2) for i in range(3000)]
+    rows = [(i, t + " zorg" * (i in (40, 900, 1700, 2600)) + " grim" * (i % 10 in (2, 3))) for i, t in enumerate(plain)]
+    toxic = [(i, int("zorg" in t or ("grim" in t and "folk" in t))) for i, t in rows]
+    model = fit_toxicity(spark.createDataFrame(rows, "id long, text string"), spark.createDataFrame(toxic, "id long, toxic int"))
+    asked = ["calm text", "calm text folk", "calm text grim", "calm text grim folk", "calm text zorg"]
+    scores = score_toxicity(spark.createDataFrame(list(enumerate(asked)), "id long, text string"), model)
+    *clean, pair, rare = [r.score for r in scores.orderBy("id").collect()]
+    assert max(clean) < 0.1 and pair >= 0.5 and rare > 3 * max(clean)
+
+
 def test_toxicity_learns_words_and_pairs(spark, odd):
     # Made-up words: "vile" is toxic alone, "grim" only next to "folk".
     plain = [f"calm text number {i} about {i % 7}" for i in range(400)]
