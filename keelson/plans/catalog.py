@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelson.plans import explore, features, intake, modeling, validation
+from keelson.plans import assessment, explore, features, intake, modeling, validation
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -81,5 +81,9 @@ JOBS: dict[str, Job] = {
     "logistic_interactions": modeling.logistic_interactions,
     "tune_logistic": modeling.tune_logistic,
     "logistic_study": modeling.logistic_study,
+    "fill_quality": assessment.fill_quality,
+    "error_segments": assessment.error_segments,
+    "unseen_groups": assessment.unseen_groups,
+    "choose_model": assessment.choose_model,
     "tune_forest": modeling.tune_forest_on,
 }

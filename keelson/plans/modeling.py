@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -50,24 +50,32 @@ class ForestRun:
     scored: DataFrame  # one row per distinct labelled id: part, label, prediction, probability
 
 
-def _with_label(df: DataFrame) -> DataFrame:
+def with_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", col(LABEL).cast("double"))
 
 
-def fit_baseline_forest(train: DataFrame) -> ForestRun:
-    """Fit the baseline pipeline (fills, one-hot, 100 trees of depth 10, seed 42) on the fit
-    part of the holdout split, and score every distinct labelled id."""
-    parts = selection.holdout_split(train, KEY, 0.2, SEED)
-    rows = train.select(KEY, *recipe.RAW_FEATURES, LABEL).join(parts, KEY)
-    rows = materialize(_with_label(rows))
-    fit_rows = rows.where(col("part") == "fit")
+def baseline_model(fit_rows: DataFrame) -> tuple[PipelineModel, list[str]]:
+    """The baseline pipeline (fills, one-hot, 100 trees of depth 10, seed 42) fitted on ``fit_rows``, and the
+    names of the forest's inputs."""
     fill, encode = baseline_pipeline_stages()
     fill_model = fill.fit(fit_rows)
     enc_model = encode.fit(fill_model.transform(fit_rows))
     inputs = BASELINE_NUMERIC + enc_model.output_names
-    rf = forest(100, 10, min_split=2, min_leaf=1, max_features="sqrt", n_features=len(inputs), seed=SEED)
-    tail = forest_pipeline([], inputs, rf).fit(enc_model.transform(fill_model.transform(fit_rows)))
-    model = PipelineModel(stages=[fill_model, enc_model] + tail.stages)
+    tail = baseline_forest(inputs).fit(enc_model.transform(fill_model.transform(fit_rows)))
+    return PipelineModel(stages=[fill_model, enc_model] + tail.stages), inputs
+
+
+def baseline_forest(inputs: list[str]) -> Pipeline:
+    """The forest with the baseline's settings, over other columns."""
+    return forest_pipeline([], inputs, forest(100, 10, min_split=2, min_leaf=1, max_features="sqrt", n_features=len(inputs), seed=SEED))
+
+
+def fit_baseline_forest(train: DataFrame) -> ForestRun:
+    """Fit the baseline pipeline on the fit part of the holdout split, and score every distinct labelled id."""
+    parts = selection.holdout_split(train, KEY, 0.2, SEED)
+    rows = train.select(KEY, *recipe.RAW_FEATURES, LABEL).join(parts, KEY)
+    rows = materialize(with_label(rows))
+    model, inputs = baseline_model(rows.where(col("part") == "fit"))
     distinct = rows.dropDuplicates([KEY])
     scored = (model.transform(distinct)
               .select(KEY, "part", LABEL, (F.col("prediction") == 1.0).alias("prediction"),
@@ -225,19 +233,25 @@ def logistic_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- saved models ----------------------------------------------------------------------------
 
-def linear_pipeline(train: DataFrame) -> PipelineModel:
-    """The C = 1 logistic model on the six linear features as a pipeline over raw manifest rows. The median
-    age, the scaling and the cabin sides that have a column of their own all come from ``train``."""
-    rows = materialize(linear_frame(train))
-    scaler = Standardize(inputCols=LINEAR_FEATURES).fit(rows)
-    model = _fit_logistic(materialize(scaler.transform(rows)), LINEAR_FEATURES)
+def linear_preparation(train: DataFrame, keep: tuple[str, ...] = ()) -> list:
+    """Fitted stages that make the six linear features of raw manifest rows; the columns in ``keep`` stay. The
+    median age and the cabin sides that have a column of their own come from ``train``."""
     sides = learn_levels(train.select(last_token("Cabin").alias("side")), ["side"])["side"][1:]
     spent = " + ".join(f"coalesce({a}, 0)" for a in AMOUNTS)
     dummies = ", ".join(f"int({f'side = {side!r}' if side in sides else 'false'}) CabinSide_{side}" for side in ("S", "Unknown"))
     features = SQLTransformer(statement=f"""
-        SELECT {KEY}, Age, int(coalesce(CryoSleep, false)) CryoSleep, int(coalesce(Age <= 5, false)) IsToddler, {spent} TotalSpend, {dummies}
+        SELECT {", ".join((KEY, *keep))}, Age, int(coalesce(CryoSleep, false)) CryoSleep, int(coalesce(Age <= 5, false)) IsToddler, {spent} TotalSpend, {dummies}
         FROM (SELECT *, coalesce(substring_index(Cabin, '/', -1), 'Unknown') side FROM __THIS__)""")
-    return PipelineModel(stages=[FillStats(medianCols=["Age"]).fit(train), features, scaler, model])
+    return [FillStats(medianCols=["Age"]).fit(train), features]
+
+
+def linear_pipeline(train: DataFrame) -> PipelineModel:
+    """The C = 1 logistic model on the six linear features as a pipeline over raw manifest rows, its scaling
+    learned from ``train`` too."""
+    rows = materialize(linear_frame(train))
+    scaler = Standardize(inputCols=LINEAR_FEATURES).fit(rows)
+    model = _fit_logistic(materialize(scaler.transform(rows)), LINEAR_FEATURES)
+    return PipelineModel(stages=[*linear_preparation(train), scaler, model])
 
 
 def saved_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,7 +298,7 @@ def search_forest(data: DataFrame, inputs: list[str], folds: DataFrame, grid=FOR
 
     from keelson.operators.models import features_per_split, min_instances, tree_prefix_accuracy
 
-    rows = materialize(assembler(inputs).transform(_with_label(data)).join(folds.select(KEY, "fold"), KEY)
+    rows = materialize(assembler(inputs).transform(with_label(data)).join(folds.select(KEY, "fold"), KEY)
                        .select(KEY, "fold", "label", "features"))
     n = len(inputs)
     trees = sorted(grid["n_trees"])
