@@ -31,11 +31,13 @@ def align_on_key(left: DataFrame, right: DataFrame, key: str, cols: Sequence[str
 def key_difference(reference: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """``(side, key)``: distinct keys of ``reference`` absent from ``other`` ('missing') and
     distinct keys of ``other`` absent from ``reference`` ('extra')."""
-    a = reference.select(col(key)).distinct()
-    b = other.select(col(key)).distinct()
-    missing = a.join(b, key, "left_anti").select(F.lit("missing").alias("side"), col(key))
-    extra = b.join(a, key, "left_anti").select(F.lit("extra").alias("side"), col(key))
-    return missing.unionByName(extra)
+    both = (reference.select(col(key), F.lit(True).alias("__here"), F.lit(False).alias("__there"))
+            .union(other.select(col(key), F.lit(False), F.lit(True)))
+            .groupBy(col(key)).agg(F.max("__here").alias("__here"), F.max("__there").alias("__there")))
+    # A null key equals no other.
+    alone = ~(F.col("__here") & F.col("__there")) | col(key).isNull()
+    sides = F.array_compact(F.array(F.when(F.col("__here"), "missing"), F.when(F.col("__there"), "extra")))
+    return both.where(alone).select(F.explode(sides).alias("side"), col(key))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:

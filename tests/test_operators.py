@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.functions.columns import parse_number, right_closed_bins, split_parts
-from keelson.operators import checks, groups, selection
+from keelson.operators import checks, groups, relational, selection
 from keelson.operators.encode import interactions, learn_levels
 from keelson.operators.impute import FillStats, fill_statistics
 from keelson.plans import features, modeling, recipe, validation
@@ -233,3 +233,11 @@ def test_forest_search_on_a_small_grid(spark, small_dir):
     assert model.getNumTrees == best[0]
     share = train.where("Transported").count() / train.count()
     assert best[5] >= max(share, 1 - share)
+
+
+def test_key_difference_takes_one_aggregation(spark):
+    a = spark.createDataFrame([("x",), ("x",), ("y",), (None,)], "k string")
+    b = spark.createDataFrame([("y",), ("z",), ("z",), (None,)], "k string")
+    found = relational.key_difference(a, b, "k")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([("missing", "x"), ("missing", None), ("extra", "z"), ("extra", None)], key=str)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
