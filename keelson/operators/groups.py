@@ -88,8 +88,9 @@ def group_profile(rows: DataFrame, keys: Sequence[str], mode_cols: Sequence[str]
     """One row per key: its row count and, for each of ``mode_cols``, the most frequent
     non-null value (ties to the smallest; NULL when the group has no value).
 
-    One scan: each row is expanded into one entry per mode column plus a counting entry, and a
-    single aggregation on ``(keys, column, value)`` combines map-side before shuffling.
+    One scan: rows that agree in the keys and all mode columns are counted first. Members of a group mostly agree,
+    so a task that reads many groups holds little more than one count for each. Only the counts are then expanded
+    into one entry per mode column plus a counting entry, and added up by ``(keys, column, value)``.
     The mode columns must share one data type.
     """
     keys = list(keys)
@@ -99,11 +100,12 @@ def group_profile(rows: DataFrame, keys: Sequence[str], mode_cols: Sequence[str]
     vtype = types.pop() if types else "string"
     entries = [F.struct(F.lit(None).cast("string").alias("c"), F.lit(None).cast(vtype).alias("v"))]
     entries += [F.struct(F.lit(c).alias("c"), col(c).alias("v")) for c in mode_cols]
-    exploded = rows.select(*[col(k) for k in keys], F.explode(F.array(*entries)).alias("e"))
+    alike = rows.groupBy(*[col(c) for c in dict.fromkeys([*keys, *mode_cols])]).agg(F.count(F.lit(1)).alias(_N))
+    exploded = alike.select(*[col(k) for k in keys], _N, F.explode(F.array(*entries)).alias("e"))
     counted = (exploded
                .where(F.col("e.c").isNull() | F.col("e.v").isNotNull())
                .groupBy(*[col(k) for k in keys], F.col("e.c").alias("c"), F.col("e.v").alias("v"))
-               .agg(F.count(F.lit(1)).alias(_N)))
+               .agg(F.sum(_N).alias(_N)))
     aggs = [F.sum(F.when(F.col("c").isNull(), F.col(_N))).cast("long").alias(size_col)]
     for c in mode_cols:
         best = F.min(F.when(F.col("c") == c, F.struct((-F.col(_N)).alias("neg"), F.col("v").alias("v"))))

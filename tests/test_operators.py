@@ -241,3 +241,11 @@ def test_key_difference_takes_one_aggregation(spark):
     found = relational.key_difference(a, b, "k")
     assert sorted(map(tuple, found.collect()), key=str) == sorted([("missing", "x"), ("missing", None), ("extra", "z"), ("extra", None)], key=str)
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_group_profile_counts_alike_rows_before_expanding_them(spark):
+    rows = spark.createDataFrame([("a", "x", None), ("a", "x", None), ("a", "y", "q"), (None, None, "p"), ("b", None, None)], "g string, m string, n string")
+    got = groups.group_profile(rows, ["g"], ["m", "n"])
+    assert {tuple(r) for r in got.collect()} == {("a", 3, "x", "q"), (None, 1, None, "p"), ("b", 1, None, None)}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") > plan.index("Generate")  # the deepest step comes last
