@@ -11,8 +11,10 @@ ranked by that number exactly, without a global sort or a single-task window:
 3. within a bucket, ``row_number`` ranks by ``(hash, key)``; the global rank is offset plus
    local rank.
 
-A holdout is then the ``ceil(share * n)`` lowest ranks; stratified folds take
-``rank mod k`` within each class, so fold sizes within a class differ by at most one.
+Stratified folds take ``rank mod k`` within each class, so fold sizes within a class differ by at most one.
+
+A holdout is the ``ceil(share * n)`` units with the lowest numbers. The last of them alone decides where any other
+unit belongs, so it is looked up, and no unit is ranked or joined.
 """
 
 from __future__ import annotations
@@ -58,15 +60,40 @@ def hash_rank(units: DataFrame, key: str, seed: int, by: Sequence[str] = (),
                       (F.col("__off") + F.col("__r") - 1).cast("long").alias(rank_col))
 
 
+def holdout_part(df: DataFrame, key: str, share: float = 0.2, seed: int = 42, rows_per_bucket: int = 100_000) -> Column:
+    """An expression over ``key``: 'holdout' for exactly ``ceil(share * d)`` of the ``d`` distinct keys in ``df``, else
+    'fit', and null for a missing key.
+
+    Keys are counted by 4096 ranges of their numbers. The range of the last held-out key is parted again until it has
+    at most ``rows_per_bucket`` keys, which are then sorted."""
+    number, bits, left, here = unit_hash(key, seed), HASH_BITS, None, F.lit(True)
+    while True:
+        bits -= 12
+        place = F.shiftright(number, bits)
+        counts = df.where(here).select(col(key)).distinct().groupBy(place.alias("place")).agg(F.count(F.lit(1)).alias("n")).collect()
+        if left is None:
+            left = math.ceil(share * sum(r.n for r in counts) - 1e-9)
+        last = None
+        for last in sorted((r for r in counts if r.place is not None), key=lambda r: r.place):
+            if left <= last.n:
+                break
+            left -= last.n
+        if last is None or left == 0:
+            return F.when(col(key).isNotNull(), "fit")
+        here = place == last.place
+        if last.n <= rows_per_bucket or bits == 0:
+            break
+    last = df.where(here).select(number.alias("number"), col(key).alias("key")).distinct().orderBy("number", "key").offset(min(left, last.n) - 1).first()
+    held = (number < last.number) | ((number == last.number) & (col(key) <= F.lit(last.key)))
+    return F.when(held, "holdout").when(col(key).isNotNull(), "fit")
+
+
 def holdout_split(df: DataFrame, key: str, share: float = 0.2, seed: int = 42,
                   part_col: str = "part", **options) -> DataFrame:
     """``(key, part)`` per distinct key: exactly ``ceil(share * d)`` keys are 'holdout', the
     rest 'fit'."""
-    units = df.select(col(key)).distinct()
-    d = units.count()
-    cut = math.ceil(share * d - 1e-9)
-    ranked = hash_rank(units, key, seed, n=d, **options)
-    return ranked.select(col(key), F.when(F.col("rank") < cut, "holdout").otherwise("fit").alias(part_col))
+    part = holdout_part(df, key, share, seed, **options)
+    return df.select(col(key)).distinct().select(col(key), F.coalesce(part, F.lit("fit")).alias(part_col))
 
 
 def stratified_folds(df: DataFrame, key: str, label: str, k: int = 5, seed: int = 42,

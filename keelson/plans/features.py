@@ -15,7 +15,7 @@ from keelson.operators.encode import OneHot, Standardize, interaction_pairs, int
 from keelson.operators.impute import FillStats, fill_constant, fill_statistics
 from keelson.plans import recipe
 from keelson.plans.recipe import AMOUNTS, KEY, SPLIT
-from keelson.session import checkpoint_root, fresh_dir
+from keelson.session import fresh_dir
 from keelson.sources.csv import write_csv
 from keelson.sources.tables import LABEL, read_manifests, read_table
 
@@ -44,10 +44,11 @@ class FeatureTables:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint in the session's checkpoint folder, so a lost
-    executor never forces the whole pipeline to rerun and later passes read it once."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet under the session's checkpoint folder and go on from there, so a lost executor never
+    forces the whole pipeline to rerun, and later passes read only the columns they need."""
+    folder = fresh_dir(df.sparkSession, "table")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def feature_tables(spark: SparkSession, tables_dir: str, persist: bool = False) -> FeatureTables:

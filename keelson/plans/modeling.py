@@ -46,7 +46,6 @@ def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
 class ForestRun:
     model: PipelineModel
     inputs: list[str]
-    parts: DataFrame
     scored: DataFrame  # one row per distinct labelled id: part, label, prediction, probability
 
 
@@ -72,14 +71,18 @@ def baseline_forest(inputs: list[str]) -> Forest:
 
 def fit_baseline_forest(train: DataFrame) -> ForestRun:
     """Fit the baseline pipeline on the fit part of the holdout split, and score every distinct labelled id."""
-    parts = selection.holdout_split(train, KEY, 0.2, SEED)
-    rows = train.select(KEY, *recipe.RAW_FEATURES, LABEL).join(parts, KEY)
+    part = selection.holdout_part(train, KEY, 0.2, SEED)
+    rows = train.select(KEY, *recipe.RAW_FEATURES, LABEL, part.alias("part")).where(col(KEY).isNotNull())
     rows = materialize(with_label(rows))
     model, inputs = baseline_model(rows.where(col("part") == "fit"))
-    distinct = rows.dropDuplicates([KEY])
-    scored = (model.transform(distinct)
-              .select(KEY, "part", LABEL, (F.col("prediction") == 1.0).alias("prediction"), "probability"))
-    return ForestRun(model, inputs, parts, scored)
+    scored = predict_once(model, rows, [LABEL], ["probability"]).select(KEY, part.alias("part"), LABEL, "prediction", "probability")
+    return ForestRun(model, inputs, scored)
+
+
+def predict_once(model: PipelineModel, rows: DataFrame, keep: list[str], outputs: list[str]) -> DataFrame:
+    """The key, the columns in ``keep``, a boolean ``prediction`` and other ``outputs`` of the model, once per distinct
+    key. Copies are dropped after scoring, when a row is a few numbers that Spark can hash and need not sort."""
+    return model.transform(rows).select(KEY, *keep, (F.col("prediction") == 1.0).alias("prediction"), *outputs).dropDuplicates([KEY])
 
 
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:

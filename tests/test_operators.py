@@ -115,6 +115,19 @@ def test_holdout_is_exact_and_partition_independent(spark, small_dir):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_holdout_part_needs_no_join_and_matches_the_ranks(spark):
+    rows = spark.range(3000).selectExpr("if(id = 7, null, concat('k', id % 1000)) k")
+    units = rows.where("k is not null").distinct()
+    ranked = selection.hash_rank(units, "k", 5).selectExpr("k", "if(rank < 201, 'holdout', 'fit') part")
+    for least in (1, 100_000):  # the missing key is counted too: 1001 keys
+        part = selection.holdout_part(rows, "k", 0.2, 5, rows_per_bucket=least)
+        got = units.select("k", part.alias("part"))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ranked.collect()))
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Window" not in plan
+    assert rows.where("k is null").select(part).first()[0] is None
+
+
 def test_folds_balanced_within_label(spark, small_dir):
     train = read_table(spark, small_dir, "manifest_train")
     folds = selection.stratified_folds(train, "PassengerId", "Transported", 5, 42, rows_per_bucket=50)
