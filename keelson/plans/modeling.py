@@ -116,8 +116,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_unlabelled(run: ForestRun, test: DataFrame) -> DataFrame:
     """One prediction per distinct unlabelled id."""
-    distinct = test.select(KEY, *recipe.RAW_FEATURES).dropDuplicates([KEY])
-    return run.model.transform(distinct).select(KEY, (F.col("prediction") == 1.0).alias(LABEL))
+    return predict_once(run.model, test.select(KEY, *recipe.RAW_FEATURES), [], []).withColumnRenamed("prediction", LABEL)
 
 
 def batch_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
